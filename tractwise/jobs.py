@@ -164,7 +164,9 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def replace_vintage(spark: SparkSession, source_dir: str, year: int = 2020) -> DataFrame:
-    """Rebuild one year of the fact table in place; the whole table afterwards."""
+    """Build the fact table from the folder, then rebuild one year of it in
+    place from that year's tables; the whole table afterwards."""
+    mart_block_group_fact(spark, source_dir)
     return replace_one_vintage(raw_tables(spark, source_dir), year, DEFAULT_SPEC)
 
 
@@ -253,3 +255,28 @@ def risk_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def summary_display(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.summary_display(_summary(spark, source_dir))
+
+
+# DuckDB statements of the metadata jobs with their default arguments, used
+# by the tests; DuckDB lists view columns in information_schema.
+_DUCKDB_TYPE_NAME = "CASE lower(data_type) WHEN 'varchar' THEN 'string' ELSE lower(data_type) END"
+
+COLUMN_INVENTORY_DUCKDB = f"""SELECT CAST(ordinal_position AS INTEGER) AS ordinal_position, column_name,
+  {_DUCKDB_TYPE_NAME} AS data_type
+FROM information_schema.columns
+WHERE table_name = 'cbg_b25_2019' AND starts_with(column_name, 'B25070')
+ORDER BY ordinal_position"""
+
+SERIES_PREFIXES_DUCKDB = """SELECT DISTINCT substr(column_name, 1, 6) AS series_prefix
+FROM information_schema.columns
+WHERE table_name = 'cbg_b19_2020' AND column_name <> 'CENSUS_BLOCK_GROUP'
+ORDER BY series_prefix"""
+
+VINTAGE_SCHEMA_DIFF_DUCKDB = """WITH cols AS (
+  SELECT substr(table_name, 5, 3) AS subject, right(table_name, 4) AS year, column_name
+  FROM information_schema.columns
+  WHERE regexp_full_match(table_name, 'cbg_b(17|19|23|25|27)_(2019|2020)')
+)
+SELECT subject, column_name, bool_or(year = '2019') AS present_2019, bool_or(year = '2020') AS present_2020
+FROM cols GROUP BY subject, column_name HAVING count(DISTINCT year) = 1
+ORDER BY subject, column_name"""

@@ -25,8 +25,14 @@ from ..spec import (
     CensusSpec,
     subject_table,
 )
-from .marts import joined_sql, fact_sql, staging_relations
-from .staging import counties_sql, health_sql
+from .marts import MART_BLOCK_GROUP_FACT_DUCKDB, fact_sql, joined_sql, staging_relations
+from .staging import (
+    STG_HEALTH_GEO_DUCKDB,
+    STG_INCOME_BRACKETS_DUCKDB,
+    STG_LABOR_HOUSING_DUCKDB,
+    counties_sql,
+    health_sql,
+)
 
 KEY_PATTERN = "^[0-9]{12}$"
 """A well-formed block-group key: exactly 12 ASCII digits."""
@@ -251,3 +257,102 @@ def key_format_quarantine(sources: SourceTables, tables: Sequence[str], namespac
     materialize_table(merged, namespace, QUARANTINE_TABLE, partition_by=["table_name"])
     return _union_all(counts)
 
+
+
+# DuckDB statements of the checks over the raw tables, used by the tests.
+_SUBJECT_TABLES = [f"cbg_{s}_{y}" for s in ("b17", "b19", "b23", "b25", "b27") for y in (2019, 2020)]
+
+INCOME_TIER_DISTRIBUTION_DUCKDB = f"""SELECT income_tier, acs_year, count(*) AS cbg_count
+FROM ({STG_INCOME_BRACKETS_DUCKDB}) GROUP BY income_tier, acs_year ORDER BY acs_year, income_tier"""
+
+NULL_MEDIAN_COUNT_DUCKDB = f"""SELECT count(*) FILTER (WHERE median_hh_income IS NULL) AS null_median_income
+FROM ({STG_INCOME_BRACKETS_DUCKDB})"""
+
+
+def _rate_mean_duckdb(column: str) -> str:
+    v = f"CAST(round({column} * 100) AS BIGINT)"
+    return f"((2 * sum({v}) + count({v})) // nullif(2 * count({v}), 0)) / 100.0"
+
+
+LABOR_HOUSING_RATE_MEANS_DUCKDB = f"""SELECT acs_year,
+  {_rate_mean_duckdb('unemployment_rate_pct')} AS avg_unemployment,
+  {_rate_mean_duckdb('rent_burden_rate_pct')} AS avg_rent_burden
+FROM ({STG_LABOR_HOUSING_DUCKDB}) GROUP BY acs_year ORDER BY acs_year"""
+
+HEALTH_RATE_MEANS_DUCKDB = f"""SELECT acs_year, {_rate_mean_duckdb('uninsured_rate_pct')} AS avg_uninsured_rate
+FROM ({STG_HEALTH_GEO_DUCKDB}) GROUP BY acs_year ORDER BY acs_year"""
+
+STATE_COVERAGE_DUCKDB = f"SELECT count(DISTINCT state) AS state_count FROM ({STG_HEALTH_GEO_DUCKDB})"
+
+RISK_DISTRIBUTION_DUCKDB = f"""SELECT risk_label, acs_year, count(*) AS cbg_count
+FROM ({MART_BLOCK_GROUP_FACT_DUCKDB}) GROUP BY risk_label, acs_year ORDER BY acs_year, risk_label"""
+
+RELATION_ROW_COUNTS_DUCKDB = f"""SELECT 'stg_income_brackets' AS relation_name, count(*) AS total_rows FROM ({STG_INCOME_BRACKETS_DUCKDB})
+UNION ALL SELECT 'stg_labor_housing', count(*) FROM ({STG_LABOR_HOUSING_DUCKDB})
+UNION ALL SELECT 'stg_health_geo', count(*) FROM ({STG_HEALTH_GEO_DUCKDB})
+UNION ALL SELECT 'mart_block_group_fact', count(*) FROM ({MART_BLOCK_GROUP_FACT_DUCKDB})"""
+
+ROW_FUNNEL_DUCKDB = f"""WITH i AS ({STG_INCOME_BRACKETS_DUCKDB}),
+l AS ({STG_LABOR_HOUSING_DUCKDB}),
+h AS ({STG_HEALTH_GEO_DUCKDB}),
+counts AS (
+  SELECT 2019 AS acs_year, 'income_raw' AS stage, count(*) AS n FROM cbg_b19_2019
+  UNION ALL SELECT 2020, 'income_raw', count(*) FROM cbg_b19_2020
+  UNION ALL SELECT acs_year, 'income_staged', count(*) FROM i GROUP BY acs_year
+  UNION ALL SELECT acs_year, 'labor_housing_staged', count(*) FROM l GROUP BY acs_year
+  UNION ALL SELECT acs_year, 'health_geo_staged', count(*) FROM h GROUP BY acs_year
+  UNION ALL SELECT i.acs_year, 'joined', count(*) FROM i
+    JOIN l ON i.census_block_group = l.census_block_group AND i.acs_year = l.acs_year
+    JOIN h ON i.census_block_group = h.census_block_group AND i.acs_year = h.acs_year GROUP BY i.acs_year
+  UNION ALL SELECT acs_year, 'fact', count(*) FROM ({MART_BLOCK_GROUP_FACT_DUCKDB}) GROUP BY acs_year
+),
+grid AS (
+  SELECT y.acs_year, s.stage FROM (VALUES (2019), (2020)) y(acs_year),
+  (VALUES ('income_raw'), ('income_staged'), ('labor_housing_staged'), ('health_geo_staged'), ('joined'), ('fact')) s(stage)
+)
+SELECT g.acs_year, g.stage, CAST(coalesce(c.n, 0) AS BIGINT) AS rows
+FROM grid g LEFT JOIN counts c ON g.acs_year = c.acs_year AND g.stage = c.stage ORDER BY g.acs_year, g.stage"""
+
+SOURCE_ROW_COUNTS_DUCKDB = """SELECT count(*) AS row_count, '2019' AS survey_year FROM cbg_b19_2019
+UNION ALL SELECT count(*), '2020' FROM cbg_b19_2020"""
+
+DUPLICATE_KEY_AUDIT_DUCKDB = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, k.census_block_group, k.row_count, d.distinct_rows, d.distinct_rows > 1 AS conflicting
+FROM (SELECT CENSUS_BLOCK_GROUP AS census_block_group, count(*) AS row_count FROM {t} GROUP BY 1 HAVING count(*) >= 2) k
+JOIN (SELECT CENSUS_BLOCK_GROUP AS census_block_group, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {t}) GROUP BY 1) d
+  ON k.census_block_group = d.census_block_group"""
+    for t in _SUBJECT_TABLES
+)
+
+KEY_FORMAT_QUARANTINE_DUCKDB = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS total_rows,
+  count(*) FILTER (WHERE regexp_full_match(CENSUS_BLOCK_GROUP, '[0-9]{{12}}')) AS valid_rows,
+  count(*) FILTER (WHERE NOT regexp_full_match(CENSUS_BLOCK_GROUP, '[0-9]{{12}}')) AS quarantined_rows
+FROM {t}"""
+    for t in _SUBJECT_TABLES
+)
+
+GEOGRAPHY_MATCH_AUDIT_DUCKDB = """WITH insured AS (
+  SELECT CENSUS_BLOCK_GROUP AS cbg, 2019 AS acs_year FROM cbg_b27_2019 WHERE B27010e1 > 0
+  UNION ALL SELECT CENSUS_BLOCK_GROUP, 2020 FROM cbg_b27_2020 WHERE B27010e1 > 0
+), flagged AS (
+  SELECT acs_year,
+    EXISTS (SELECT 1 FROM cbg_fips_codes c WHERE lpad(c.STATE_FIPS, 2, '0') || c.COUNTY_FIPS = substr(b.cbg, 1, 5)) AS has_county,
+    EXISTS (SELECT 1 FROM cbg_geographic_data g WHERE g.CENSUS_BLOCK_GROUP = b.cbg) AS has_centroid
+  FROM insured b
+), reasons AS (
+  SELECT acs_year, CASE WHEN NOT has_county AND NOT has_centroid THEN 'neither'
+                        WHEN NOT has_county THEN 'no_county' WHEN NOT has_centroid THEN 'no_centroid' END AS reason
+  FROM flagged
+), grid AS (
+  SELECT y.acs_year, r.reason FROM (VALUES (2019), (2020)) y(acs_year),
+  (VALUES ('no_county'), ('no_centroid'), ('neither')) r(reason)
+)
+SELECT g.acs_year, g.reason, CAST(count(r.reason) AS BIGINT) AS rows
+FROM grid g LEFT JOIN reasons r ON g.acs_year = r.acs_year AND g.reason = r.reason
+GROUP BY g.acs_year, g.reason ORDER BY g.acs_year, g.reason"""
+
+SNAPSHOT_SOURCES_DUCKDB = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in _SUBJECT_TABLES + ["cbg_fips_codes", "cbg_geographic_data"]
+)

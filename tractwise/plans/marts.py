@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from ..functions import composite_score, exact_mean, q, risk_label, share_pct
 from ..sources import materialize_table
 from ..spec import DEFAULT_SPEC, HIGH_RISK, LOW_RISK, MARTS_DB, OUT_KEY, STAGING_DB, YEAR, CensusSpec
-from .staging import HEALTH_GEO_VIEW, INCOME_VIEW, LABOR_HOUSING_VIEW
+from .staging import (
+    HEALTH_GEO_VIEW,
+    INCOME_VIEW,
+    LABOR_HOUSING_VIEW,
+    STG_HEALTH_GEO_DUCKDB,
+    STG_INCOME_BRACKETS_DUCKDB,
+    STG_LABOR_HOUSING_DUCKDB,
+)
 
 FACT_TABLE = "mart_block_group_fact"
 SUMMARY_TABLE = "mart_national_summary"
@@ -164,3 +171,76 @@ def topic_mart(fact: DataFrame, topic: str) -> DataFrame:
 def write_topic_mart(fact: DataFrame, topic: str, namespace: str = MARTS_DB) -> DataFrame:
     table, _ = TOPIC_MARTS[topic]
     return materialize_table(topic_mart(fact, topic), namespace, table)
+
+
+# DuckDB statements of the marts over the raw tables, used by the tests. With
+# rates U, R, H in hundredths the score in tenths is
+# (11000 U + 4125 R + 6800 H + 50000) // 100000, and a half-up mean of
+# integers is (2 sum + n) // (2 n).
+MART_BLOCK_GROUP_FACT_DUCKDB = f"""WITH i AS ({STG_INCOME_BRACKETS_DUCKDB}),
+l AS ({STG_LABOR_HOUSING_DUCKDB}),
+h AS ({STG_HEALTH_GEO_DUCKDB}),
+j AS (
+  SELECT i.census_block_group, i.acs_year, h.state, h.county, h.latitude, h.longitude,
+    i.median_hh_income, i.income_tier, i.hh_total, i.hh_under_25k, i.hh_25k_to_50k, i.hh_50k_to_100k, i.hh_over_100k,
+    l.labor_force, l.unemployed, l.unemployment_rate_pct,
+    l.renter_hh_total, l.rent_burdened_30_plus, l.rent_severely_burdened, l.rent_burden_rate_pct,
+    h.uninsured_working_age, h.uninsured_rate_pct,
+    (11000 * coalesce(CAST(round(l.unemployment_rate_pct * 100) AS BIGINT), 0)
+      + 4125 * coalesce(CAST(round(l.rent_burden_rate_pct * 100) AS BIGINT), 0)
+      + 6800 * coalesce(CAST(round(h.uninsured_rate_pct * 100) AS BIGINT), 0) + 50000) // 100000 AS score_tenths
+  FROM i
+  JOIN l ON i.census_block_group = l.census_block_group AND i.acs_year = l.acs_year
+  JOIN h ON i.census_block_group = h.census_block_group AND i.acs_year = h.acs_year
+  WHERE i.median_hh_income IS NOT NULL AND i.hh_total > 50
+)
+SELECT census_block_group, acs_year, state, county, latitude, longitude, median_hh_income, income_tier,
+  hh_total, hh_under_25k, hh_25k_to_50k, hh_50k_to_100k, hh_over_100k, labor_force, unemployed,
+  unemployment_rate_pct, renter_hh_total, rent_burdened_30_plus, rent_severely_burdened, rent_burden_rate_pct,
+  uninsured_working_age, uninsured_rate_pct, score_tenths / 10.0 AS adversity_score,
+  CASE WHEN score_tenths >= 500 THEN 'High Risk' ELSE 'Low Risk' END AS risk_label
+FROM j"""
+
+
+def _mean_duckdb(expr: str, scale: int) -> str:
+    """Half-up mean of ``expr`` scaled to an integer by ``scale``, back as a double."""
+    v = f"CAST(round({expr} * {scale}) AS BIGINT)"
+    return f"((2 * sum({v}) + count({v})) // nullif(2 * count({v}), 0)) / {float(scale)}"
+
+
+MART_NATIONAL_SUMMARY_DUCKDB = f"""WITH f AS ({MART_BLOCK_GROUP_FACT_DUCKDB})
+SELECT income_tier, acs_year, count(*) AS cbg_count,
+  {_mean_duckdb('median_hh_income', 1)} AS avg_median_income,
+  CAST(sum(hh_total) AS BIGINT) AS total_households,
+  {_mean_duckdb('unemployment_rate_pct', 100)} AS avg_unemployment_pct,
+  CAST(sum(unemployed) AS BIGINT) AS total_unemployed,
+  {_mean_duckdb('rent_burden_rate_pct', 100)} AS avg_rent_burden_pct,
+  CAST(sum(rent_burdened_30_plus) AS BIGINT) AS total_rent_burdened_hh,
+  CAST(sum(rent_severely_burdened) AS BIGINT) AS total_severely_burdened_hh,
+  {_mean_duckdb('uninsured_rate_pct', 100)} AS avg_uninsured_pct,
+  CAST(sum(uninsured_working_age) AS BIGINT) AS total_uninsured,
+  count(*) FILTER (WHERE risk_label = 'High Risk') AS high_risk_cbg_count,
+  count(*) FILTER (WHERE risk_label = 'Low Risk') AS low_risk_cbg_count,
+  ((2000 * count(*) FILTER (WHERE risk_label = 'High Risk') + count(*)) // (2 * count(*))) / 10.0 AS high_risk_pct,
+  {_mean_duckdb('adversity_score', 10)} AS avg_adversity_score
+FROM f GROUP BY income_tier, acs_year"""
+
+LABOR_BY_BRACKET_DUCKDB = f"""WITH f AS ({MART_BLOCK_GROUP_FACT_DUCKDB})
+SELECT income_tier, acs_year, count(*) AS cbg_count,
+  {_mean_duckdb('unemployment_rate_pct', 100)} AS avg_unemployment_pct,
+  CAST(sum(labor_force) AS BIGINT) AS total_labor_force, CAST(sum(unemployed) AS BIGINT) AS total_unemployed
+FROM f GROUP BY income_tier, acs_year"""
+
+HOUSING_BY_BRACKET_DUCKDB = f"""WITH f AS ({MART_BLOCK_GROUP_FACT_DUCKDB})
+SELECT income_tier, acs_year, count(*) AS cbg_count,
+  {_mean_duckdb('rent_burden_rate_pct', 100)} AS avg_rent_burden_pct,
+  CAST(sum(renter_hh_total) AS BIGINT) AS total_renter_hh,
+  CAST(sum(rent_burdened_30_plus) AS BIGINT) AS total_rent_burdened_hh,
+  CAST(sum(rent_severely_burdened) AS BIGINT) AS total_severely_burdened_hh
+FROM f GROUP BY income_tier, acs_year"""
+
+HEALTH_BY_BRACKET_DUCKDB = f"""WITH f AS ({MART_BLOCK_GROUP_FACT_DUCKDB})
+SELECT income_tier, acs_year, count(*) AS cbg_count,
+  {_mean_duckdb('uninsured_rate_pct', 100)} AS avg_uninsured_pct,
+  CAST(sum(uninsured_working_age) AS BIGINT) AS total_uninsured
+FROM f GROUP BY income_tier, acs_year"""

@@ -24,6 +24,8 @@ from ..spec import (
     TIER_LABELS,
     YEAR,
 )
+from .marts import MART_BLOCK_GROUP_FACT_DUCKDB, MART_NATIONAL_SUMMARY_DUCKDB
+from .staging import STG_INCOME_BRACKETS_DUCKDB
 
 LOWEST_TIER, HIGHEST_TIER = TIER_LABELS[0], TIER_LABELS[-1]
 
@@ -194,3 +196,83 @@ def custom_income_tiers(income: DataFrame, cuts=TIER_CUTS, labels=TIER_LABELS) -
     return income.select(
         OUT_KEY, YEAR, "median_hh_income", F.expr(tier_label("median_hh_income", cuts, labels)).alias("tier")
     )
+
+
+# DuckDB statements of the reports over the raw tables, used by the tests.
+_SUMMARY = f"({MART_NATIONAL_SUMMARY_DUCKDB})"
+_FACT = f"({MART_BLOCK_GROUP_FACT_DUCKDB})"
+
+YEAR_COMPARISON_DUCKDB = f"""SELECT income_tier,
+  max(avg_median_income) FILTER (WHERE acs_year = 2019) AS avg_median_income_2019,
+  max(avg_median_income) FILTER (WHERE acs_year = 2020) AS avg_median_income_2020,
+  max(avg_unemployment_pct) FILTER (WHERE acs_year = 2019) AS unemployment_2019,
+  max(avg_unemployment_pct) FILTER (WHERE acs_year = 2020) AS unemployment_2020,
+  max(avg_rent_burden_pct) FILTER (WHERE acs_year = 2019) AS rent_burden_2019,
+  max(avg_rent_burden_pct) FILTER (WHERE acs_year = 2020) AS rent_burden_2020,
+  max(avg_uninsured_pct) FILTER (WHERE acs_year = 2019) AS uninsured_2019,
+  max(avg_uninsured_pct) FILTER (WHERE acs_year = 2020) AS uninsured_2020,
+  max(avg_adversity_score) FILTER (WHERE acs_year = 2019) AS adversity_2019,
+  max(avg_adversity_score) FILTER (WHERE acs_year = 2020) AS adversity_2020,
+  max(cbg_count) FILTER (WHERE acs_year = 2019) AS cbg_count_2019,
+  max(cbg_count) FILTER (WHERE acs_year = 2020) AS cbg_count_2020
+FROM {_SUMMARY} GROUP BY income_tier ORDER BY income_tier"""
+
+TIER_DISPARITY_DUCKDB = f"""WITH long AS (
+  SELECT acs_year, income_tier, 'unemployment' AS metric, avg_unemployment_pct AS value FROM {_SUMMARY}
+  UNION ALL SELECT acs_year, income_tier, 'rent_burden', avg_rent_burden_pct FROM {_SUMMARY}
+  UNION ALL SELECT acs_year, income_tier, 'uninsured', avg_uninsured_pct FROM {_SUMMARY}
+  UNION ALL SELECT acs_year, income_tier, 'adversity_score', avg_adversity_score FROM {_SUMMARY}
+), pair AS (
+  SELECT acs_year, metric,
+    max(value) FILTER (WHERE income_tier = 'Tier 1: Under $25k') AS tier1_value,
+    max(value) FILTER (WHERE income_tier = 'Tier 4: $100k+') AS tier4_value
+  FROM long GROUP BY acs_year, metric
+)
+SELECT acs_year, metric, tier1_value, tier4_value,
+  CASE WHEN tier4_value <> 0 THEN
+    ((20 * CAST(round(tier1_value * 100) AS BIGINT) + CAST(round(tier4_value * 100) AS BIGINT))
+      // (2 * CAST(round(tier4_value * 100) AS BIGINT))) / 10.0 END AS ratio
+FROM pair ORDER BY acs_year, metric"""
+
+HIGH_RISK_GROWTH_DUCKDB = f"""WITH y AS (
+  SELECT acs_year, count(*) AS total_rows, count(*) FILTER (WHERE risk_label = 'High Risk') AS high_risk_count
+  FROM {_FACT} GROUP BY acs_year
+), p AS (
+  SELECT *, lag(high_risk_count) OVER (ORDER BY acs_year) AS prev FROM y
+)
+SELECT acs_year, total_rows, high_risk_count,
+  CAST(CASE WHEN prev > 0 THEN sign(high_risk_count - prev)
+       * ((200 * abs(high_risk_count - prev) + prev) // (2 * prev)) END AS INTEGER) AS pct_change
+FROM p ORDER BY acs_year"""
+
+BASELINE_TABLE_DUCKDB = f"""SELECT income_tier,
+  '$' || format('{{:,}}', CAST(avg_median_income AS BIGINT)) AS avg_income,
+  printf('%.2f%%', avg_unemployment_pct) AS unemployment,
+  printf('%.2f%%', avg_rent_burden_pct) AS rent_burden,
+  printf('%.2f%%', avg_uninsured_pct) AS uninsured,
+  avg_adversity_score AS adversity_score, cbg_count
+FROM {_SUMMARY} WHERE acs_year = 2019 ORDER BY income_tier"""
+
+COVERAGE_SUMMARY_DUCKDB = f"""SELECT count(*) AS total_rows, count(DISTINCT state) AS state_count,
+  min(acs_year) AS first_year, max(acs_year) AS last_year,
+  count(*) FILTER (WHERE risk_label = 'High Risk') AS high_risk_rows,
+  CASE WHEN count(*) > 0 THEN
+    ((2000 * count(*) FILTER (WHERE risk_label = 'High Risk') + count(*)) // (2 * count(*))) / 10.0 END AS high_risk_pct
+FROM {_FACT}"""
+
+RISK_TRANSITIONS_DUCKDB = f"""WITH per_cbg AS (
+  SELECT census_block_group,
+    max(CASE WHEN risk_label = 'High Risk' THEN 1 ELSE 0 END) FILTER (WHERE acs_year = 2019) AS h2019,
+    max(CASE WHEN risk_label = 'High Risk' THEN 1 ELSE 0 END) FILTER (WHERE acs_year = 2020) AS h2020
+  FROM {_FACT} GROUP BY census_block_group
+)
+SELECT CASE WHEN h2019 IS NULL THEN 'Absent' WHEN h2019 = 1 THEN 'High Risk' ELSE 'Low Risk' END AS label_2019,
+  CASE WHEN h2020 IS NULL THEN 'Absent' WHEN h2020 = 1 THEN 'High Risk' ELSE 'Low Risk' END AS label_2020,
+  count(*) AS cbg_count
+FROM per_cbg GROUP BY ALL ORDER BY label_2019, label_2020"""
+
+CUSTOM_WEIGHT_SCORES_DUCKDB = f"""SELECT census_block_group, acs_year, adversity_score AS score, risk_label AS label
+FROM {_FACT}"""
+
+CUSTOM_INCOME_TIERS_DUCKDB = f"""SELECT census_block_group, acs_year, median_hh_income, income_tier AS tier
+FROM ({STG_INCOME_BRACKETS_DUCKDB})"""

@@ -147,3 +147,60 @@ def publish_staging(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC, name
         LABOR_HOUSING_VIEW: stg_labor_housing(sources, spec, namespace),
         HEALTH_GEO_VIEW: stg_health_geo(sources, spec, namespace),
     }
+
+
+# DuckDB statements of the three views over the raw tables, used by the tests
+# as a second engine's answer. Rates are exact integers in hundredths,
+# (20000 * n + d) // (2 * d), which is half-up for n >= 0 and d > 0.
+_INCOME_BRANCH_DUCKDB = """SELECT CENSUS_BLOCK_GROUP AS census_block_group, {year} AS acs_year,
+  B19013e1 AS median_hh_income, B19001e1 AS hh_total,
+  coalesce(B19001e2, 0) + coalesce(B19001e3, 0) + coalesce(B19001e4, 0) + coalesce(B19001e5, 0) AS hh_under_25k,
+  coalesce(B19001e6, 0) + coalesce(B19001e7, 0) + coalesce(B19001e8, 0) + coalesce(B19001e9, 0)
+    + coalesce(B19001e10, 0) AS hh_25k_to_50k,
+  coalesce(B19001e11, 0) + coalesce(B19001e12, 0) + coalesce(B19001e13, 0) AS hh_50k_to_100k,
+  coalesce(B19001e14, 0) + coalesce(B19001e15, 0) + coalesce(B19001e16, 0) + coalesce(B19001e17, 0) AS hh_over_100k,
+  CASE WHEN B19013e1 < 25000 THEN 'Tier 1: Under $25k'
+       WHEN B19013e1 < 50000 THEN 'Tier 2: $25k-$50k'
+       WHEN B19013e1 < 100000 THEN 'Tier 3: $50k-$100k'
+       ELSE 'Tier 4: $100k+' END AS income_tier
+FROM cbg_b19_{year} WHERE B19001e1 > 0"""
+
+STG_INCOME_BRACKETS_DUCKDB = "\nUNION ALL\n".join(_INCOME_BRANCH_DUCKDB.format(year=y) for y in (2019, 2020))
+
+STG_LABOR_HOUSING_DUCKDB = """WITH labor AS (
+  SELECT CENSUS_BLOCK_GROUP AS cbg, 2019 AS acs_year, B23025e1 AS pop, B23025e2 AS lf, B23025e5 AS un
+  FROM cbg_b23_2019 WHERE B23025e1 > 0
+  UNION ALL
+  SELECT CENSUS_BLOCK_GROUP, 2020, B23025e1, B23025e2, B23025e5 FROM cbg_b23_2020 WHERE B23025e1 > 0
+), housing AS (
+  SELECT CENSUS_BLOCK_GROUP AS cbg, 2019 AS acs_year, B25070e1 AS renters,
+         coalesce(B25070e9, 0) + coalesce(B25070e10, 0) AS burdened, coalesce(B25070e10, 0) AS severe
+  FROM cbg_b25_2019
+  UNION ALL
+  SELECT CENSUS_BLOCK_GROUP, 2020, B25070e1, coalesce(B25070e9, 0) + coalesce(B25070e10, 0), coalesce(B25070e10, 0)
+  FROM cbg_b25_2020
+)
+SELECT l.cbg AS census_block_group, l.acs_year, l.pop AS pop_16_and_over, l.lf AS labor_force, l.un AS unemployed,
+  (CASE WHEN l.lf <> 0 THEN (20000 * l.un + l.lf) // (2 * l.lf) END) / 100.0 AS unemployment_rate_pct,
+  h.renters AS renter_hh_total, h.burdened AS rent_burdened_30_plus, h.severe AS rent_severely_burdened,
+  (CASE WHEN h.renters <> 0 THEN (20000 * h.burdened + h.renters) // (2 * h.renters) END) / 100.0
+    AS rent_burden_rate_pct
+FROM labor l JOIN housing h ON l.cbg = h.cbg AND l.acs_year = h.acs_year"""
+
+STG_HEALTH_GEO_DUCKDB = """WITH insured AS (
+  SELECT CENSUS_BLOCK_GROUP AS cbg, 2019 AS acs_year, B27010e1 AS universe,
+         coalesce(B27010e17, 0) + coalesce(B27010e33, 0) AS uninsured
+  FROM cbg_b27_2019 WHERE B27010e1 > 0
+  UNION ALL
+  SELECT CENSUS_BLOCK_GROUP, 2020, B27010e1, coalesce(B27010e17, 0) + coalesce(B27010e33, 0)
+  FROM cbg_b27_2020 WHERE B27010e1 > 0
+), counties AS (
+  SELECT STATE, COUNTY, lpad(STATE_FIPS, 2, '0') || COUNTY_FIPS AS county_key FROM cbg_fips_codes
+)
+SELECT b.cbg AS census_block_group, b.acs_year, b.universe AS insurance_universe,
+  b.uninsured AS uninsured_working_age,
+  ((20000 * b.uninsured + b.universe) // (2 * b.universe)) / 100.0 AS uninsured_rate_pct,
+  c.STATE AS state, c.COUNTY AS county, g.LATITUDE AS latitude, g.LONGITUDE AS longitude
+FROM insured b
+JOIN counties c ON substr(b.cbg, 1, 5) = c.county_key
+JOIN cbg_geographic_data g ON g.CENSUS_BLOCK_GROUP = b.cbg"""
