@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import checks, marts, reports, staging
+from .plans import checks, marts, modeling, reports, staging
 from .plans.refresh import full_refresh, replace_vintage as replace_one_vintage
 from .sources import (
     SourceTables,
@@ -23,6 +23,7 @@ from .sources import (
     table_inventory as list_tables,
     vintage_schema_diff as diff_vintages,
 )
+from .session import checkpoint
 from .sources.catalog import namespace_location
 from .spec import DEFAULT_SPEC, MARTS_DB, SOURCE_TABLES, STAGING_DB, SUBJECTS, YEARS, subject_table
 
@@ -257,6 +258,58 @@ def summary_display(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.summary_display(_summary(spark, source_dir))
 
 
+# Classifier -------------------------------------------------------------------
+
+def _feature_split(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """Feature rows with their train/test side, saved once for reuse."""
+    features = modeling.risk_features(_fact(spark, source_dir))
+    return checkpoint(modeling.stratified_split(features, 0.2, seed))
+
+
+def risk_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classifier features and the 0/1 label of every fact row."""
+    return modeling.risk_features(_fact(spark, source_dir))
+
+
+def stratified_split(spark: SparkSession, source_dir: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Train/test side of every feature row, stratified, block groups kept whole."""
+    features = modeling.risk_features(_fact(spark, source_dir))
+    return modeling.stratified_split(features, test_fraction, seed).select("census_block_group", "acs_year", "label", "split")
+
+
+def smote_oversample(spark: SparkSession, source_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """The training side with synthetic high-risk rows up to equal label counts."""
+    train = _feature_split(spark, source_dir).where("split = 'train'")
+    return modeling.smote_oversample(train, modeling.FEATURES, k, seed)
+
+
+def random_forest_cv(spark: SparkSession, source_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Five-fold cross-validated AUC of the random forest on the training side."""
+    train = _feature_split(spark, source_dir).where("split = 'train'")
+    return modeling.random_forest_cv(train, folds, 5, seed)
+
+
+def holdout_evaluation(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """The forest fitted on the oversampled training side, measured on the test side."""
+    split = _feature_split(spark, source_dir, seed)
+    return modeling.holdout_evaluation(split, modeling.train_holdout_model(split, 5, seed))
+
+
+def risk_scoring(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """High-risk probability and predicted label of every fact row."""
+    split = _feature_split(spark, source_dir, seed)
+    model = modeling.train_holdout_model(split, 5, seed)
+    return modeling.risk_scoring(split.drop("split"), model)
+
+
+def feature_attribution(spark: SparkSession, source_dir: str, background_size: int = 100, seed: int = 42) -> DataFrame:
+    """Shapley contribution of each feature to each test row's probability."""
+    split = _feature_split(spark, source_dir, seed)
+    model = modeling.train_holdout_model(split, 5, seed)
+    background = modeling.background_sample(split.where("split = 'train'"), background_size, seed)
+    return modeling.feature_attribution(model, split.where("split = 'test'"), background)
+
+
 # DuckDB statements of the metadata jobs with their default arguments, used
 # by the tests; DuckDB lists view columns in information_schema.
 _DUCKDB_TYPE_NAME = "CASE lower(data_type) WHEN 'varchar' THEN 'string' ELSE lower(data_type) END"
