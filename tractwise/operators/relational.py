@@ -46,6 +46,17 @@ def county_key_sql(state_fips: str, county_fips: str) -> str:
     return f"concat(lpad({state_fips}, 2, '0'), {county_fips})"
 
 
+BROADCAST_MAX_ROWS = 200_000
+"""Largest dimension (in rows) that a join ships whole to every task."""
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether a dimension is small enough to broadcast, checked by counting
+    it (a footer-only scan for Parquet). Beyond the bound, the planner picks
+    the join strategy from its size estimates instead."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def stack_vintages(frames: Mapping[int, DataFrame]) -> DataFrame:
     """DataFrame form: tag each year's rows with ``acs_year`` and append them."""
     tagged = [df.withColumn(YEAR, F.lit(int(y))) for y, df in sorted(frames.items())]

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import exact_mean, q
-from ..operators.relational import vintage_row_counts
+from ..operators.relational import fits_broadcast, vintage_row_counts
 from ..sources import SourceTables, materialize_table
 from ..spec import (
     CENTROID_TABLE,
+    COUNTY_TABLE,
     DEFAULT_SPEC,
     KEY,
     OUT_KEY,
@@ -167,6 +168,8 @@ def geography_match_audit(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC
     spark = sources.spark
     health = spark.sql(health_sql(sources, spec)).select(OUT_KEY, YEAR)
     county_keys = spark.sql(counties_sql(sources)).select("county_key").distinct().withColumn("has_county", F.lit(True))
+    if fits_broadcast(sources.read(COUNTY_TABLE)):
+        county_keys = F.broadcast(county_keys)
     centroid_keys = (
         sources.read(CENTROID_TABLE).select(F.col(KEY).alias(OUT_KEY)).distinct().withColumn("has_centroid", F.lit(True))
     )

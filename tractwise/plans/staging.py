@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ..functions import null_safe_sum, q, rate_pct, tier_label
-from ..operators.relational import county_key_sql, per_year_sql, stack_vintages_sql
+from ..operators.relational import county_key_sql, fits_broadcast, per_year_sql, stack_vintages_sql
 from ..sources import SourceTables, publish_view
 from ..spec import (
     CENTROID_TABLE,
@@ -109,11 +109,20 @@ def centroids_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) -> str
     return per_year_sql(select, sources.relation(CENTROID_TABLE), spec.years)
 
 
-def health_geo_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) -> str:
+def health_geo_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC, broadcast_counties: bool | None = None) -> str:
     """Insurance rows matched to every county row whose padded state code and
     stored county code equal the key's first 5 characters, and to the
-    centroid of the same block group (one geography serves every year)."""
-    return f"""SELECT b.{q(OUT_KEY)}, b.{q(YEAR)}, b.insurance_universe, b.uninsured_working_age,
+    centroid of the same block group (one geography serves every year).
+
+    The county table is a fixed-size dimension: when its row count is within
+    the broadcast bound it is shipped to every task, so insurance rows are
+    never shuffled on the skewed county key. The centroid table grows with
+    the data and is joined by shuffle on (block group, year).
+    """
+    if broadcast_counties is None:
+        broadcast_counties = fits_broadcast(sources.read(COUNTY_TABLE))
+    hint = "/*+ BROADCAST(c) */ " if broadcast_counties else ""
+    return f"""SELECT {hint}b.{q(OUT_KEY)}, b.{q(YEAR)}, b.insurance_universe, b.uninsured_working_age,
   CAST({rate_pct('b.uninsured_working_age', 'b.insurance_universe')} AS DOUBLE) AS uninsured_rate_pct,
   c.state, c.county, g.latitude, g.longitude
 FROM (
