@@ -40,6 +40,7 @@ CASES = {
     "baseline_table": (jobs.baseline_table, reports.BASELINE_TABLE_DUCKDB),
     "coverage_summary": (jobs.coverage_summary, reports.COVERAGE_SUMMARY_DUCKDB),
     "risk_transitions": (jobs.risk_transitions, reports.RISK_TRANSITIONS_DUCKDB),
+    "summary_display": (jobs.summary_display, reports.SUMMARY_DISPLAY_DUCKDB),
     "custom_weight_scores": (jobs.custom_weight_scores, reports.CUSTOM_WEIGHT_SCORES_DUCKDB),
     "custom_income_tiers": (jobs.custom_income_tiers, reports.CUSTOM_INCOME_TIERS_DUCKDB),
     "column_inventory": (jobs.column_inventory, jobs.COLUMN_INVENTORY_DUCKDB),

@@ -26,7 +26,7 @@ from ..spec import (
     CensusSpec,
     subject_table,
 )
-from .marts import MART_BLOCK_GROUP_FACT_DUCKDB, fact_sql, joined_sql, staging_relations
+from .marts import MART_BLOCK_GROUP_FACT_DUCKDB, joined_sql, staging_relations
 from .staging import (
     STG_HEALTH_GEO_DUCKDB,
     STG_INCOME_BRACKETS_DUCKDB,
@@ -144,14 +144,21 @@ def row_funnel(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC, namespace
         "income_staged": spark.table(income),
         "labor_housing_staged": spark.table(labor),
         "health_geo_staged": spark.table(health),
-        "joined": spark.sql(joined_sql(income, labor, health)),
-        "fact": spark.sql(fact_sql(spec, namespace)),
     }
     staged = [
         df.groupBy(YEAR).agg(F.count(F.lit(1)).alias("rows")).select(YEAR, F.lit(stage).alias("stage"), "rows")
         for stage, df in per_year.items()
     ]
-    counts = _union_all(raw + staged)
+    # One pass over the three-way join counts both the joined rows and the
+    # rows that pass the fact's reliability filter (scoring drops no row).
+    reliable = F.col("median_hh_income").isNotNull() & (F.col("hh_total") > int(spec.min_households))
+    joined = (
+        spark.sql(joined_sql(income, labor, health))
+        .groupBy(YEAR)
+        .agg(F.count(F.lit(1)).alias("joined"), F.count_if(reliable).alias("fact"))
+        .select(YEAR, F.expr("stack(2, 'joined', joined, 'fact', fact) AS (stage, rows)"))
+    )
+    counts = _union_all(raw + staged + [joined])
     keys = [(int(y), s) for y in spec.years for s in FUNNEL_STAGES]
     return _zero_filled(spark, counts, keys, (YEAR, "stage"), "rows")
 

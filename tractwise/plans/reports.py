@@ -276,3 +276,8 @@ FROM {_FACT}"""
 
 CUSTOM_INCOME_TIERS_DUCKDB = f"""SELECT census_block_group, acs_year, median_hh_income, income_tier AS tier
 FROM ({STG_INCOME_BRACKETS_DUCKDB})"""
+
+SUMMARY_DISPLAY_DUCKDB = f"""SELECT income_tier, acs_year,
+  '$' || format('{{:,}}', CAST(avg_median_income AS BIGINT)) AS avg_income,
+  avg_unemployment_pct, avg_rent_burden_pct, avg_uninsured_pct, avg_adversity_score, high_risk_pct
+FROM {_SUMMARY} ORDER BY acs_year, avg_median_income"""

@@ -1,0 +1,7 @@
+"""Streaming.
+
+The survey model has no streams: vintages arrive as whole tables, and every
+build is a full refresh. New data for one year is applied in batch with
+:func:`tractwise.plans.refresh.replace_vintage`, which replaces that year's
+partition of the fact table and leaves the others as they are.
+"""
