@@ -32,7 +32,7 @@ def positions(
     order_cols: Sequence[str],
     sort_key: str,
     out: str = "position",
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """0-based position of each row within its group, ordered by
     ``order_cols`` then by ``sort_key`` (a number in [0, 1)).
@@ -41,8 +41,11 @@ def positions(
     the bucket table); ``sort_key`` should be unique, e.g. from :func:`uniform`
     over the row's identity. Rows with equal keys get distinct, arbitrary
     positions. The bucket table has at most groups x order values x buckets
-    rows and is broadcast.
+    rows and is broadcast. By default there are four buckets per shuffle
+    partition, so a group's work spreads over the whole cluster.
     """
+    if buckets is None:
+        buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group_cols, order_cols = list(group_cols), list(order_cols)
     bucket = "_bucket"
     keyed = df.withColumn(bucket, F.least(F.floor(F.col(sort_key) * buckets), F.lit(buckets - 1)).cast("int"))

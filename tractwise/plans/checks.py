@@ -206,18 +206,24 @@ def duplicate_key_audit(sources: SourceTables, tables: Sequence[str]) -> DataFra
     """Block groups listed more than once per table, exact repeats told apart
     from conflicting revisions.
 
-    Rows are first grouped on all their columns (nulls compare equal), which
-    collapses exact repeats map-side; a second grouping on the key counts
-    rows and distinct rows per key.
+    Repeated keys are found first from key counts, which combine map-side;
+    only the rows of those keys are then grouped on all their columns (nulls
+    compare equal) to count distinct rows. When the repeated keys are few
+    enough they are broadcast, so the other rows are filtered in place and
+    never shuffled.
     """
     frames = []
     for table in tables:
         df = sources.read(table)
-        distinct_rows = df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
-        per_key = (
-            distinct_rows.groupBy(F.col(q(KEY)).alias(OUT_KEY))
-            .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-            .where(F.col("row_count") >= 2)
+        repeated = (
+            df.groupBy(F.col(q(KEY)).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_key")
+        )
+        if fits_broadcast(repeated):
+            repeated = F.broadcast(repeated)
+        rows = df.join(repeated, F.col(q(KEY)) == F.col("_key"), "left_semi")
+        distinct_rows = rows.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
+        per_key = distinct_rows.groupBy(F.col(q(KEY)).alias(OUT_KEY)).agg(
+            F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
         )
         frames.append(
             per_key.select(
