@@ -12,10 +12,11 @@ rows before the single shuffle; a hot tier costs nothing extra.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import composite_score, exact_mean, q, risk_label, share_pct
+from ..functions import composite_score, q, risk_label
+from ..operators.frames import group_means, group_totals, label_share
 from ..sources import materialize_table
 from ..spec import DEFAULT_SPEC, HIGH_RISK, LOW_RISK, MARTS_DB, OUT_KEY, STAGING_DB, YEAR, CensusSpec
 from .staging import (
@@ -96,37 +97,47 @@ def read_fact(spark: SparkSession, namespace: str = MARTS_DB) -> DataFrame:
     return in_fact_order(spark.table(f"{q(namespace)}.{q(FACT_TABLE)}"))
 
 
-def summary_measures() -> list[tuple[str, str]]:
-    """Counts, totals, exact unweighted means and the risk split, as
-    ``(aggregate expression, column name)`` in output order."""
-    high = f"COUNT_IF(risk_label = '{HIGH_RISK}')"
-    low = f"COUNT_IF(risk_label = '{LOW_RISK}')"
+SUMMARY_COLUMNS = (
+    "cbg_count", "avg_median_income", "total_households", "avg_unemployment_pct", "total_unemployed",
+    "avg_rent_burden_pct", "total_rent_burdened_hh", "total_severely_burdened_hh", "avg_uninsured_pct",
+    "total_uninsured", "high_risk_cbg_count", "low_risk_cbg_count", "high_risk_pct", "avg_adversity_score",
+)
+
+
+def summary_measures() -> list[Column]:
+    """Counts, exact unweighted means, totals and the risk split per group."""
     return [
-        ("COUNT(*)", "cbg_count"),
-        (f"CAST({exact_mean('median_hh_income', 0, 0)} AS DOUBLE)", "avg_median_income"),
-        ("SUM(hh_total)", "total_households"),
-        (f"CAST({exact_mean('unemployment_rate_pct', 2, 2)} AS DOUBLE)", "avg_unemployment_pct"),
-        ("SUM(unemployed)", "total_unemployed"),
-        (f"CAST({exact_mean('rent_burden_rate_pct', 2, 2)} AS DOUBLE)", "avg_rent_burden_pct"),
-        ("SUM(rent_burdened_30_plus)", "total_rent_burdened_hh"),
-        ("SUM(rent_severely_burdened)", "total_severely_burdened_hh"),
-        (f"CAST({exact_mean('uninsured_rate_pct', 2, 2)} AS DOUBLE)", "avg_uninsured_pct"),
-        ("SUM(uninsured_working_age)", "total_uninsured"),
-        (high, "high_risk_cbg_count"),
-        (low, "low_risk_cbg_count"),
-        (f"CAST({share_pct(high, 'COUNT(*)', 1)} AS DOUBLE)", "high_risk_pct"),
-        (f"CAST({exact_mean('adversity_score', 1, 1)} AS DOUBLE)", "avg_adversity_score"),
+        F.count(F.lit(1)).alias("cbg_count"),
+        *group_means(
+            {
+                "avg_median_income": ("median_hh_income", 0, 0),
+                "avg_unemployment_pct": ("unemployment_rate_pct", 2, 2),
+                "avg_rent_burden_pct": ("rent_burden_rate_pct", 2, 2),
+                "avg_uninsured_pct": ("uninsured_rate_pct", 2, 2),
+                "avg_adversity_score": ("adversity_score", 1, 1),
+            }
+        ),
+        *group_totals(
+            {
+                "total_households": "hh_total",
+                "total_unemployed": "unemployed",
+                "total_rent_burdened_hh": "rent_burdened_30_plus",
+                "total_severely_burdened_hh": "rent_severely_burdened",
+                "total_uninsured": "uninsured_working_age",
+            }
+        ),
+        *label_share("risk_label", HIGH_RISK, LOW_RISK),
     ]
 
 
-def tier_year_rollup(fact: DataFrame, measures) -> DataFrame:
-    """One row per (income tier, year) with the given aggregate expressions."""
-    return fact.groupBy("income_tier", YEAR).agg(*[F.expr(e).alias(name) for e, name in measures])
+def tier_year_rollup(fact: DataFrame, measures: list[Column], order: tuple[str, ...]) -> DataFrame:
+    """One row per (income tier, year) with the given aggregates, in ``order``."""
+    return fact.groupBy("income_tier", YEAR).agg(*measures).select("income_tier", YEAR, *order)
 
 
 def national_summary(fact: DataFrame) -> DataFrame:
     """Roll a fact DataFrame up by income tier and year."""
-    return tier_year_rollup(fact, summary_measures())
+    return tier_year_rollup(fact, summary_measures(), SUMMARY_COLUMNS)
 
 
 def write_summary(summary: DataFrame, namespace: str = MARTS_DB) -> DataFrame:
@@ -137,39 +148,35 @@ def write_summary(summary: DataFrame, namespace: str = MARTS_DB) -> DataFrame:
 TOPIC_MARTS = {
     "labor": (
         "mart_labor_by_bracket",
-        [
-            (f"CAST({exact_mean('unemployment_rate_pct', 2, 2)} AS DOUBLE)", "avg_unemployment_pct"),
-            ("SUM(labor_force)", "total_labor_force"),
-            ("SUM(unemployed)", "total_unemployed"),
-        ],
+        {"avg_unemployment_pct": ("unemployment_rate_pct", 2, 2)},
+        {"total_labor_force": "labor_force", "total_unemployed": "unemployed"},
     ),
     "housing": (
         "mart_housing_by_bracket",
-        [
-            (f"CAST({exact_mean('rent_burden_rate_pct', 2, 2)} AS DOUBLE)", "avg_rent_burden_pct"),
-            ("SUM(renter_hh_total)", "total_renter_hh"),
-            ("SUM(rent_burdened_30_plus)", "total_rent_burdened_hh"),
-            ("SUM(rent_severely_burdened)", "total_severely_burdened_hh"),
-        ],
+        {"avg_rent_burden_pct": ("rent_burden_rate_pct", 2, 2)},
+        {
+            "total_renter_hh": "renter_hh_total",
+            "total_rent_burdened_hh": "rent_burdened_30_plus",
+            "total_severely_burdened_hh": "rent_severely_burdened",
+        },
     ),
     "health": (
         "mart_health_by_bracket",
-        [
-            (f"CAST({exact_mean('uninsured_rate_pct', 2, 2)} AS DOUBLE)", "avg_uninsured_pct"),
-            ("SUM(uninsured_working_age)", "total_uninsured"),
-        ],
+        {"avg_uninsured_pct": ("uninsured_rate_pct", 2, 2)},
+        {"total_uninsured": "uninsured_working_age"},
     ),
 }
 
 
 def topic_mart(fact: DataFrame, topic: str) -> DataFrame:
     """Rows, exact mean rate and totals of one topic per income tier and year."""
-    _, measures = TOPIC_MARTS[topic]
-    return tier_year_rollup(fact, [("COUNT(*)", "cbg_count"), *measures])
+    _, means, totals = TOPIC_MARTS[topic]
+    measures = [F.count(F.lit(1)).alias("cbg_count"), *group_means(means), *group_totals(totals)]
+    return tier_year_rollup(fact, measures, ("cbg_count", *means, *totals))
 
 
 def write_topic_mart(fact: DataFrame, topic: str, namespace: str = MARTS_DB) -> DataFrame:
-    table, _ = TOPIC_MARTS[topic]
+    table = TOPIC_MARTS[topic][0]
     return materialize_table(topic_mart(fact, topic), namespace, table)
 
 
