@@ -171,3 +171,47 @@ def test_uniform_is_in_unit_interval(spark):
     df = spark.range(2000).select(uniform(9, "id").alias("u"))
     lo, hi = df.agg(F.min("u"), F.max("u")).first()
     assert 0 <= lo and hi < 1
+
+
+def test_small_class_gets_a_test_row(spark):
+    # Made-up feature rows: 6 high-risk and 40 low-risk block groups.
+    rows = [(f"97{i:010d}", 2019, 10.0 + i / 100, 0.1, 1) for i in range(6)]
+    rows += [(f"96{i:010d}", 2019, 11.0 + i / 100, 0.05, 0) for i in range(40)]
+    df = spark.createDataFrame(rows, "census_block_group string, acs_year int, log_median_income double, pct_under_25k double, label int")
+    split = modeling.stratified_split(df, 0.2, 1).collect()
+    assert any(r["label"] == 1 and r["split"] == "test" for r in split)
+    assert sum(r["split"] == "test" for r in split) == round(0.2 * 6) + round(0.2 * 40)
+
+
+def test_scoring_is_consistent_and_ranks_well(spark, data_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    folder = os.path.join(data_dir, "sf0.1")
+    scored = jobs.risk_scoring(spark, folder).cache()
+    assert scored.count() == jobs.risk_features(spark, folder).count()
+    assert scored.where("probability < 0 OR probability > 1").count() == 0
+    assert scored.where(
+        "(probability >= 0.5 AND predicted_label != 'High Risk') OR (probability < 0.5 AND predicted_label != 'Low Risk')"
+    ).count() == 0
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(
+        scored.withColumn("label", F.col("label").cast("double"))
+    )
+    assert auc >= 0.85
+    split = jobs._feature_split(spark, folder)
+    model = modeling.train_holdout_model(split)
+    spread = (
+        modeling.predict(model, split)
+        .groupBy("log_median_income", "pct_under_25k")
+        .agg(F.countDistinct(modeling.PROBABILITY).alias("n"))
+    )
+    assert spread.where("n > 1").count() == 0
+
+
+def test_cross_validation_meets_quality_bar(spark, data_dir):
+    rows = {r["fold"]: r for r in jobs.random_forest_cv(spark, os.path.join(data_dir, "sf0.1")).collect()}
+    assert sorted(rows) == [0, 1, 2, 3, 4, 5]
+    assert rows[0]["auc"] >= 0.85
+    assert rows[0]["n_rows"] == sum(rows[f]["n_rows"] for f in range(1, 6))
+    assert rows[0]["n_positive"] == sum(rows[f]["n_positive"] for f in range(1, 6))
+    train = jobs.stratified_split(spark, os.path.join(data_dir, "sf0.1")).where("split = 'train'")
+    assert rows[0]["n_rows"] == train.count()
