@@ -215,3 +215,9 @@ def test_cross_validation_meets_quality_bar(spark, data_dir):
     assert rows[0]["n_positive"] == sum(rows[f]["n_positive"] for f in range(1, 6))
     train = jobs.stratified_split(spark, os.path.join(data_dir, "sf0.1")).where("split = 'train'")
     assert rows[0]["n_rows"] == train.count()
+
+
+def test_explode_counts_in_place_when_counts_are_small(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 1), ("c", 0)], "k string, n long")
+    got = explode_counts(df, "n", "i", chunk=100, max_count=3).orderBy("k", "i").collect()
+    assert [(r["k"], r["i"]) for r in got] == [("a", 0), ("a", 1), ("a", 2), ("b", 0)]

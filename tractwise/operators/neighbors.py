@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint
+from .relational import fits_broadcast
 
 
 def _cells(df: DataFrame, features: Sequence[str], size: float, prefix: str = "c") -> DataFrame:
@@ -88,8 +89,13 @@ def nearest_neighbours(
         queries = _cells(unresolved, features, cell, "q").withColumn("_off", F.explode(offsets))
         for i in range(d):
             queries = queries.withColumn(f"c{i}", F.col(f"q{i}") + F.col("_off")[i])
+        cell_cols = [f"c{i}" for i in range(d)]
         candidates = _cells(candidates_base, [f"n_{f}" for f in features], cell)
-        joined = queries.join(candidates, [f"c{i}" for i in range(d)], "inner")
+        # Once few points are left, only the cells they probe are shuffled.
+        probed = queries.select(*cell_cols).distinct()
+        if fits_broadcast(probed):
+            candidates = candidates.join(F.broadcast(probed), cell_cols, "left_semi")
+        joined = queries.join(candidates, cell_cols, "inner")
         squared = sum(((F.col(f) - F.col(f"n_{f}")) ** 2 for f in features), F.lit(0.0))
         pairs = joined.select(
             point_id,

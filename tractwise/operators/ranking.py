@@ -66,14 +66,22 @@ def group_sizes(df: DataFrame, group_cols: Sequence[str], out: str = "group_size
     return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(out))
 
 
-def explode_counts(df: DataFrame, count_col: str, index_col: str = "sample", chunk: int = 4096) -> DataFrame:
+def explode_counts(
+    df: DataFrame, count_col: str, index_col: str = "sample", chunk: int = 4096, max_count: int | None = None
+) -> DataFrame:
     """One row per ``(row, i)`` with ``0 <= i < count``.
 
     A row asking for millions of copies is first cut into chunks of at most
     ``chunk`` indices, and the chunks are spread over tasks before each is
-    expanded, so no single task generates one row's whole output.
+    expanded, so no single task generates one row's whole output. When the
+    caller knows that no count exceeds one chunk (``max_count``), rows are
+    expanded where they are, without a shuffle.
     """
     n = F.col(count_col)
+    if max_count is not None and max_count <= chunk:
+        return df.where(n > 0).withColumn(
+            index_col, F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long") - F.lit(1).cast("long")))
+        )
     chunks = (
         df.where(n > 0)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
