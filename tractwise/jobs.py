@@ -31,10 +31,12 @@ SUBJECT_TABLES = tuple(subject_table(s, y) for s in SUBJECTS for y in YEARS)
 
 
 def raw_tables(spark: SparkSession, source_dir: str) -> SourceTables:
+    """The raw tables of a folder (``<folder>/<table>.parquet``)."""
     return SourceTables.parquet_folder(spark, source_dir)
 
 
 def _views(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Publish the staging views over a folder; returns them by name."""
     return staging.publish_staging(raw_tables(spark, source_dir), DEFAULT_SPEC, STAGING_DB)
 
 
@@ -45,6 +47,7 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tier-by-year summary as a lazy plan over the raw tables."""
     return marts.national_summary(_fact(spark, source_dir))
 
 
@@ -107,22 +110,27 @@ def stg_health_geo(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def income_tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged block groups per income tier and year, repeats included."""
     return checks.income_tier_distribution(stg_income_brackets(spark, source_dir))
 
 
 def null_median_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged income rows whose median household income is missing."""
     return checks.null_median_count(stg_income_brackets(spark, source_dir))
 
 
 def labor_housing_rate_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, exact unweighted means of the unemployment and rent burden rates."""
     return checks.labor_housing_rate_means(stg_labor_housing(spark, source_dir))
 
 
 def health_rate_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, the exact unweighted mean uninsured rate of geo-matched rows."""
     return checks.health_rate_means(stg_health_geo(spark, source_dir))
 
 
 def state_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct states covered by the staged health and geography rows."""
     return checks.state_coverage(stg_health_geo(spark, source_dir))
 
 
@@ -148,14 +156,17 @@ def mart_national_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def labor_by_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the labor topic mart: unemployment measures per income tier and year."""
     return marts.write_topic_mart(_fact(spark, source_dir), "labor", MARTS_DB)
 
 
 def housing_by_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the housing topic mart: rent burden measures per income tier and year."""
     return marts.write_topic_mart(_fact(spark, source_dir), "housing", MARTS_DB)
 
 
 def health_by_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the health topic mart: uninsured measures per income tier and year."""
     return marts.write_topic_mart(_fact(spark, source_dir), "health", MARTS_DB)
 
 
@@ -200,61 +211,75 @@ def fact_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
 
 
 def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows per risk label and year."""
     return checks.risk_distribution(_fact(spark, source_dir))
 
 
 def relation_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the three staging views and the fact."""
     views = _views(spark, source_dir)
     return checks.relation_row_counts({**views, marts.FACT_TABLE: marts.build_fact(spark, DEFAULT_SPEC, STAGING_DB)})
 
 
 def row_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per year at each step from the raw income table to the fact."""
     src = raw_tables(spark, source_dir)
     staging.publish_staging(src, DEFAULT_SPEC, STAGING_DB)
     return checks.row_funnel(src, DEFAULT_SPEC, STAGING_DB)
 
 
 def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Block groups listed more than once per subject table, repeats told from revisions."""
     return checks.duplicate_key_audit(raw_tables(spark, source_dir), SUBJECT_TABLES)
 
 
 def key_format_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write rows with malformed block-group keys aside; valid and quarantined counts per table."""
     return checks.key_format_quarantine(raw_tables(spark, source_dir), SUBJECT_TABLES, STAGING_DB)
 
 
 def geography_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Insurance rows the county or centroid lookup drops, per year and reason."""
     return checks.geography_match_audit(raw_tables(spark, source_dir), DEFAULT_SPEC)
 
 
 def custom_weight_scores(spark: SparkSession, source_dir: str, terms=DEFAULT_SPEC.score_terms, threshold=DEFAULT_SPEC.risk_threshold) -> DataFrame:
+    """Every fact row re-scored with chosen maxima, weights and threshold."""
     return reports.custom_weight_scores(_fact(spark, source_dir), terms, threshold)
 
 
 def year_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each income tier's summary measures for both years side by side."""
     return reports.year_comparison(_summary(spark, source_dir), YEARS)
 
 
 def tier_disparity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lowest against highest income tier per measure and year, with their ratio."""
     return reports.tier_disparity(_summary(spark, source_dir))
 
 
 def high_risk_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and high-risk rows per year, and the change in high-risk count."""
     return reports.high_risk_growth(_fact(spark, source_dir))
 
 
 def baseline_table(spark: SparkSession, source_dir: str, year: int = 2019) -> DataFrame:
+    """One year's tier table with dollar and percent strings."""
     return reports.baseline_table(_summary(spark, source_dir), year)
 
 
 def coverage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct states, years covered and the overall high-risk share of the fact."""
     return reports.coverage_summary(_fact(spark, source_dir))
 
 
 def risk_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Block groups counted by their risk label in 2019 against 2020."""
     return reports.risk_transitions(_fact(spark, source_dir), YEARS)
 
 
 def summary_display(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tier-by-year summary as displayed, ordered by year and mean income."""
     return reports.summary_display(_summary(spark, source_dir))
 
 
