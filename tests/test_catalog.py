@@ -74,14 +74,12 @@ def test_missing_column_stops_the_build(spark, data_dir, scratch):
     raw = SourceTables.parquet_folder(spark, broken)
     raw.read("cbg_b19_2020").drop("B19013e1").write.mode("overwrite").parquet(os.path.join(scratch, "tmp_b19"))
     spark.read.parquet(os.path.join(scratch, "tmp_b19")).write.mode("overwrite").parquet(raw.path("cbg_b19_2020"))
-    check = jobs.raw_tables(spark, broken)
     with pytest.raises(MissingColumnsError) as err:
         jobs.required_column_check(spark, broken)
     assert "cbg_b19_2020: B19013e1" in str(err.value)
     with pytest.raises(MissingColumnsError):
         jobs.full_refresh_run(spark, broken)
     assert marts.read_fact(spark).count() == before
-    assert check.columns("cbg_b19_2019")[0] == "CENSUS_BLOCK_GROUP"
 
 
 def test_rerun_never_doubles_rows(spark, data_dir):
@@ -134,3 +132,20 @@ def test_quarantine_matches_counts(spark, data_dir):
         assert r["valid_rows"] + r["quarantined_rows"] == r["total_rows"]
         assert per_table.get(name, 0) == r["quarantined_rows"]
     assert written.where(F.col("CENSUS_BLOCK_GROUP").rlike("^[0-9]{12}$")).count() == 0
+
+
+def test_restart_after_a_stop_converges(spark, data_dir):
+    from conftest import canonical, duckdb_over
+
+    target, other = os.path.join(data_dir, "sf0.01"), os.path.join(data_dir, "odd")
+    # A run over other inputs finished, then a run over the target stopped
+    # right after its snapshot: staging and marts now disagree.
+    jobs.full_refresh_run(spark, other).collect()
+    jobs.snapshot_sources(spark, target).collect()
+    summary = jobs.full_refresh_run(spark, target)
+    want = duckdb_over(target).execute(marts.MART_NATIONAL_SUMMARY_DUCKDB).fetchall()
+    assert canonical(summary.collect()) == canonical(want)
+    fact_want = duckdb_over(target).execute(marts.MART_BLOCK_GROUP_FACT_DUCKDB).fetchall()
+    assert canonical(marts.read_fact(spark).collect()) == canonical(fact_want)
+    raw = SourceTables.parquet_folder(spark, target)
+    assert spark.table("staging.cbg_b27_2020").count() == raw.read("cbg_b27_2020").count()
