@@ -221,3 +221,15 @@ def test_explode_counts_in_place_when_counts_are_small(spark):
     df = spark.createDataFrame([("a", 3), ("b", 1), ("c", 0)], "k string, n long")
     got = explode_counts(df, "n", "i", chunk=100, max_count=3).orderBy("k", "i").collect()
     assert [(r["k"], r["i"]) for r in got] == [("a", 0), ("a", 1), ("a", 2), ("b", 0)]
+
+
+def test_weighted_positions_are_cumulative_weights(spark):
+    rows = [(i % 2, (i * 37 % 101) / 101.0, i, 1 + i % 4) for i in range(400)]
+    df = spark.createDataFrame(rows, "g int, u double, id long, w long")
+    got = positions(df, ["g"], [], "u", "start", buckets=8, weight="w").collect()
+    for g in (0, 1):
+        items = sorted((r["u"], r["id"], r["w"], r["start"]) for r in got if r["g"] == g)
+        total = 0
+        for _, _, w, start in items:
+            assert start == total
+            total += w

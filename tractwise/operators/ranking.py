@@ -33,10 +33,14 @@ def positions(
     sort_key: str,
     out: str = "position",
     buckets: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """0-based position of each row within its group, ordered by
     ``order_cols`` then by ``sort_key`` (a number in [0, 1)).
 
+    With ``weight``, a row stands for that many consecutive positions and its
+    position is the first of them (the weights of the rows before it).
+
     ``order_cols`` must take few distinct values per group (they are part of
     the bucket table); ``sort_key`` should be unique, e.g. from :func:`uniform`
     over the row's identity. Rows with equal keys get distinct, arbitrary
@@ -47,16 +51,21 @@ def positions(
     if buckets is None:
         buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group_cols, order_cols = list(group_cols), list(order_cols)
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     bucket = "_bucket"
     keyed = df.withColumn(bucket, F.least(F.floor(F.col(sort_key) * buckets), F.lit(buckets - 1)).cast("int"))
     cells = group_cols + order_cols + [bucket]
-    counts = keyed.groupBy(*cells).agg(F.count(F.lit(1)).alias("_n"))
+    counts = keyed.groupBy(*cells).agg(F.sum(w).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy(*(order_cols + [bucket])).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    inside = Window.partitionBy(*cells).orderBy(F.col(sort_key), *[F.col(c) for c in df.columns if c != sort_key])
+    inside = (
+        Window.partitionBy(*cells)
+        .orderBy(F.col(sort_key), *[F.col(c) for c in df.columns if c != sort_key])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
         keyed.join(F.broadcast(offsets), cells, "inner")
-        .withColumn(out, (F.col("_offset") + F.row_number().over(inside) - 1).cast("long"))
+        .withColumn(out, (F.col("_offset") + F.coalesce(F.sum(w).over(inside), F.lit(0))).cast("long"))
         .drop(bucket, "_offset")
     )
 
