@@ -24,7 +24,7 @@ from .sources import (
     vintage_schema_diff as diff_vintages,
 )
 from .session import checkpoint
-from .sources.catalog import namespace_location
+from .sources.catalog import ensure_namespaces, namespace_location
 from .spec import DEFAULT_SPEC, MARTS_DB, SOURCE_TABLES, STAGING_DB, SUBJECTS, YEARS, subject_table
 
 SUBJECT_TABLES = tuple(subject_table(s, y) for s in SUBJECTS for y in YEARS)
@@ -314,10 +314,19 @@ def random_forest_cv(spark: SparkSession, source_dir: str, folds: int = 5, seed:
     return modeling.random_forest_cv(train, folds, 5, seed)
 
 
-def holdout_evaluation(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """The forest fitted on the oversampled training side, measured on the test side."""
+def holdout_evaluation(spark: SparkSession, source_dir: str, seed: int = 42, model_path: str | None = None) -> DataFrame:
+    """The forest fitted on the oversampled training side, measured on the test side.
+
+    The fitted model is saved (replacing an earlier one) to ``model_path``,
+    by default a ``models`` folder beside the marts.
+    """
     split = _feature_split(spark, source_dir, seed)
-    return modeling.holdout_evaluation(split, modeling.train_holdout_model(split, 5, seed))
+    model = modeling.train_holdout_model(split, 5, seed)
+    if model_path is None:
+        ensure_namespaces(spark, [MARTS_DB])
+        model_path = f"{namespace_location(spark, MARTS_DB)}/models/risk_forest"
+    model.write().overwrite().save(model_path)
+    return modeling.holdout_evaluation(split, model)
 
 
 def risk_scoring(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
