@@ -21,6 +21,8 @@ CASES = {
     "labor_by_bracket": (jobs.labor_by_bracket, marts.LABOR_BY_BRACKET_DUCKDB),
     "housing_by_bracket": (jobs.housing_by_bracket, marts.HOUSING_BY_BRACKET_DUCKDB),
     "health_by_bracket": (jobs.health_by_bracket, marts.HEALTH_BY_BRACKET_DUCKDB),
+    "state_summary": (jobs.state_summary, marts.MART_STATE_SUMMARY_DUCKDB),
+    "poverty_by_bracket": (jobs.poverty_by_bracket, marts.POVERTY_BY_BRACKET_DUCKDB),
     "income_tier_distribution": (jobs.income_tier_distribution, checks.INCOME_TIER_DISTRIBUTION_DUCKDB),
     "null_median_count": (jobs.null_median_count, checks.NULL_MEDIAN_COUNT_DUCKDB),
     "labor_housing_rate_means": (jobs.labor_housing_rate_means, checks.LABOR_HOUSING_RATE_MEANS_DUCKDB),

@@ -17,6 +17,7 @@ from .sources import (
     SourceTables,
     column_inventory as list_columns,
     export_table,
+    materialize_table,
     required_column_check as check_columns,
     series_prefixes as list_series,
     snapshot_tables,
@@ -170,6 +171,18 @@ def health_by_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.write_topic_mart(_fact(spark, source_dir), "health", MARTS_DB)
 
 
+def state_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the state mart: the tier-by-year summary split by state."""
+    return materialize_table(marts.state_summary(_fact(spark, source_dir)), MARTS_DB, marts.STATE_SUMMARY_TABLE)
+
+
+def poverty_by_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the poverty mart: poverty measures of the fact per income tier and year."""
+    fact = _fact(spark, source_dir)
+    poverty = spark.sql(staging.poverty_sql(raw_tables(spark, source_dir), DEFAULT_SPEC))
+    return materialize_table(marts.poverty_by_bracket(fact, poverty), MARTS_DB, marts.POVERTY_TABLE)
+
+
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot, check, stage and write both marts; the summary of the run."""
     return full_refresh(raw_tables(spark, source_dir), DEFAULT_SPEC)

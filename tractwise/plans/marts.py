@@ -15,14 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import composite_score, q, risk_label
-from ..operators.frames import group_means, group_totals, label_share
+from ..functions import composite_score, q, risk_label, share_pct
+from ..operators.frames import JOIN_KEYS, group_means, group_totals, label_share
 from ..sources import materialize_table
 from ..spec import DEFAULT_SPEC, HIGH_RISK, LOW_RISK, MARTS_DB, OUT_KEY, STAGING_DB, YEAR, CensusSpec
 from .staging import (
     HEALTH_GEO_VIEW,
     INCOME_VIEW,
     LABOR_HOUSING_VIEW,
+    POVERTY_DUCKDB,
     STG_HEALTH_GEO_DUCKDB,
     STG_INCOME_BRACKETS_DUCKDB,
     STG_LABOR_HOUSING_DUCKDB,
@@ -144,6 +145,48 @@ def write_summary(summary: DataFrame, namespace: str = MARTS_DB) -> DataFrame:
     return materialize_table(summary, namespace, SUMMARY_TABLE)
 
 
+STATE_SUMMARY_TABLE = "mart_state_summary"
+
+
+def state_summary(fact: DataFrame) -> DataFrame:
+    """The tier-by-year summary split by state, to show where high-risk block
+    groups concentrate. A few hundred groups: partial aggregation leaves each
+    map task a few hundred rows, so a state holding most rows costs nothing."""
+    return (
+        fact.groupBy("state", "income_tier", YEAR)
+        .agg(*summary_measures())
+        .select("state", "income_tier", YEAR, *SUMMARY_COLUMNS)
+    )
+
+
+POVERTY_TABLE = "mart_poverty_by_bracket"
+POVERTY_COLUMNS = (
+    "cbg_count", "cbg_with_poverty_data", "avg_poverty_rate_pct",
+    "total_poverty_universe", "total_below_poverty", "poverty_share_pct",
+)
+
+
+def poverty_by_bracket(fact: DataFrame, poverty: DataFrame) -> DataFrame:
+    """Poverty measures of the fact's block groups per income tier and year.
+
+    Each fact row is matched with the poverty rows of its block group and
+    year (left join, so fact rows without poverty data still count). Per
+    group: fact rows, rows with a known poverty rate, the exact unweighted
+    mean rate, the totals, and the pooled share ``100 * below / universe``.
+    Both sides are narrow and already keyed on (block group, year), so the
+    join is one exchange of each; the rollup aggregates map-side first.
+    """
+    rows = fact.select(*JOIN_KEYS, "income_tier").join(poverty, list(JOIN_KEYS), "left")
+    measures = [
+        F.count(F.lit(1)).alias("cbg_count"),
+        F.count("poverty_rate_pct").alias("cbg_with_poverty_data"),
+        *group_means({"avg_poverty_rate_pct": ("poverty_rate_pct", 2, 2)}),
+        *group_totals({"total_poverty_universe": "poverty_universe", "total_below_poverty": "below_poverty"}),
+        F.expr(share_pct("SUM(below_poverty)", "SUM(poverty_universe)", 2)).cast("double").alias("poverty_share_pct"),
+    ]
+    return tier_year_rollup(rows, measures, POVERTY_COLUMNS)
+
+
 # Topic marts: one measure family per income tier and year.
 TOPIC_MARTS = {
     "labor": (
@@ -232,6 +275,34 @@ SELECT income_tier, acs_year, count(*) AS cbg_count,
   {_mean_duckdb('adversity_score', 10)} AS avg_adversity_score
 FROM f GROUP BY income_tier, acs_year"""
 
+MART_STATE_SUMMARY_DUCKDB = f"""WITH f AS ({MART_BLOCK_GROUP_FACT_DUCKDB})
+SELECT state, income_tier, acs_year, count(*) AS cbg_count,
+  {_mean_duckdb('median_hh_income', 1)} AS avg_median_income,
+  CAST(sum(hh_total) AS BIGINT) AS total_households,
+  {_mean_duckdb('unemployment_rate_pct', 100)} AS avg_unemployment_pct,
+  CAST(sum(unemployed) AS BIGINT) AS total_unemployed,
+  {_mean_duckdb('rent_burden_rate_pct', 100)} AS avg_rent_burden_pct,
+  CAST(sum(rent_burdened_30_plus) AS BIGINT) AS total_rent_burdened_hh,
+  CAST(sum(rent_severely_burdened) AS BIGINT) AS total_severely_burdened_hh,
+  {_mean_duckdb('uninsured_rate_pct', 100)} AS avg_uninsured_pct,
+  CAST(sum(uninsured_working_age) AS BIGINT) AS total_uninsured,
+  count(*) FILTER (WHERE risk_label = 'High Risk') AS high_risk_cbg_count,
+  count(*) FILTER (WHERE risk_label = 'Low Risk') AS low_risk_cbg_count,
+  ((2000 * count(*) FILTER (WHERE risk_label = 'High Risk') + count(*)) // (2 * count(*))) / 10.0 AS high_risk_pct,
+  {_mean_duckdb('adversity_score', 10)} AS avg_adversity_score
+FROM f GROUP BY state, income_tier, acs_year"""
+
+POVERTY_BY_BRACKET_DUCKDB = f"""WITH f AS ({MART_BLOCK_GROUP_FACT_DUCKDB}),
+p AS ({POVERTY_DUCKDB})
+SELECT f.income_tier, f.acs_year, count(*) AS cbg_count, count(p.poverty_rate_pct) AS cbg_with_poverty_data,
+  {_mean_duckdb('p.poverty_rate_pct', 100)} AS avg_poverty_rate_pct,
+  CAST(sum(p.poverty_universe) AS BIGINT) AS total_poverty_universe,
+  CAST(sum(p.below_poverty) AS BIGINT) AS total_below_poverty,
+  ((20000 * sum(p.below_poverty) + sum(p.poverty_universe))
+    // (2 * nullif(sum(p.poverty_universe), 0))) / 100.0 AS poverty_share_pct
+FROM f LEFT JOIN p ON f.census_block_group = p.census_block_group AND f.acs_year = p.acs_year
+GROUP BY f.income_tier, f.acs_year"""
+
 LABOR_BY_BRACKET_DUCKDB = f"""WITH f AS ({MART_BLOCK_GROUP_FACT_DUCKDB})
 SELECT income_tier, acs_year, count(*) AS cbg_count,
   {_mean_duckdb('unemployment_rate_pct', 100)} AS avg_unemployment_pct,

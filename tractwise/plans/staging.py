@@ -26,6 +26,7 @@ from ..spec import (
     KEY,
     LABOR_CELLS,
     OUT_KEY,
+    POVERTY_CELLS,
     RENT_CELLS,
     STAGING_DB,
     YEAR,
@@ -213,3 +214,32 @@ SELECT b.cbg AS census_block_group, b.acs_year, b.universe AS insurance_universe
 FROM insured b
 JOIN counties c ON substr(b.cbg, 1, 5) = c.county_key
 JOIN cbg_geographic_data g ON g.CENSUS_BLOCK_GROUP = b.cbg"""
+
+
+def poverty_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) -> str:
+    """Both years' poverty tables stacked: the people whose poverty status is
+    known, those below the poverty line, and their exact share in %.
+
+    The model's build does not read these tables; the poverty mart joins them
+    to the fact. Repeated block groups are kept, as in the other subjects.
+    """
+    universe, below = q(POVERTY_CELLS["poverty_universe"]), q(POVERTY_CELLS["below_poverty"])
+    select = f"{q(KEY)} AS {q(OUT_KEY)}, {universe} AS poverty_universe, {below} AS below_poverty"
+    stacked = stack_vintages_sql({y: (select, sources.relation(subject_table("b17", y)), None) for y in spec.years})
+    return f"""SELECT {q(OUT_KEY)}, {q(YEAR)}, poverty_universe, below_poverty,
+  CAST({rate_pct('below_poverty', 'poverty_universe')} AS DOUBLE) AS poverty_rate_pct
+FROM (
+{stacked}
+)"""
+
+
+# DuckDB statement of the stacked poverty rows, used by the poverty mart's
+# oracle; rates in hundredths are (20000 n + d) // (2 d).
+POVERTY_DUCKDB = """SELECT CENSUS_BLOCK_GROUP AS census_block_group, acs_year,
+  B17001e1 AS poverty_universe, B17001e2 AS below_poverty,
+  ((20000 * B17001e2 + B17001e1) // (2 * nullif(B17001e1, 0))) / 100.0 AS poverty_rate_pct
+FROM (
+  SELECT CENSUS_BLOCK_GROUP, B17001e1, B17001e2, 2019 AS acs_year FROM cbg_b17_2019
+  UNION ALL
+  SELECT CENSUS_BLOCK_GROUP, B17001e1, B17001e2, 2020 AS acs_year FROM cbg_b17_2020
+)"""

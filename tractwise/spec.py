@@ -76,6 +76,7 @@ INCOME_CELLS = {"median_hh_income": "B19013e1", "hh_total": "B19001e1"}
 LABOR_CELLS = {"pop_16_and_over": "B23025e1", "labor_force": "B23025e2", "unemployed": "B23025e5"}
 RENT_CELLS = {"renter_hh_total": "B25070e1", "burdened_cells": ("B25070e9", "B25070e10"), "severe_cell": "B25070e10"}
 HEALTH_CELLS = {"insurance_universe": "B27010e1", "uninsured_cells": ("B27010e17", "B27010e33")}
+POVERTY_CELLS = {"poverty_universe": "B17001e1", "below_poverty": "B17001e2"}
 COUNTY_COLUMNS = ("STATE", "STATE_FIPS", "COUNTY_FIPS", "COUNTY")
 CENTROID_COLUMNS = ("LATITUDE", "LONGITUDE")
 
