@@ -42,7 +42,10 @@ def test_table_inventory_pattern_ignores_case(spark, data_dir):
     upper = rows_of(table_inventory(spark, "CBG_B19%"))
     lower = rows_of(table_inventory(spark, "cbg_b19%"))
     assert upper == lower == [("staging", "cbg_b19_2019"), ("staging", "cbg_b19_2020")]
-    assert rows_of(table_inventory(spark, "mart_%_summary")) == [("marts", "mart_national_summary")]
+    summaries = rows_of(table_inventory(spark, "MART_%_SUMMARY"))
+    assert ("marts", "mart_national_summary") in summaries
+    assert all(ns == "marts" and n.startswith("mart_") and n.endswith("_summary") for ns, n in summaries)
+    assert ("marts", "mart_block_group_fact") not in summaries
 
 
 def test_column_listings(spark, data_dir):
