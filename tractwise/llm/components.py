@@ -1,0 +1,31 @@
+"""Connected components of a link table by contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tractwise.session import checkpoint
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b): the smallest node reachable.
+
+    Each round, every node moves to its smallest neighbour or stays, and the links
+    shrink to those between different places. At least half of the places that
+    still have links go each round, so the rounds grow with the logarithm of the
+    nodes. Only aggregates and joins on the node are used; nothing is collected.
+    """
+    links = checkpoint(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    places = nodes.withColumn("component", F.col("node"))
+    while not links.isEmpty():
+        both = links.union(links.select("b", "a"))
+        moves = both.groupBy(F.col("a").alias("old")).agg(F.min(F.least("a", "b")).alias("new"))
+        moves = checkpoint(moves)
+        left, right = moves.toDF("a", "x"), moves.toDF("b", "y")
+        moved = links.join(left, "a").join(right, "b").where("x <> y")
+        links = checkpoint(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        places = places.join(moves, places.component == moves.old, "left").select("node", F.coalesce("new", "component").alias("component"))
+        places = checkpoint(places)
+    return places
