@@ -23,7 +23,9 @@ from tractwise.session import checkpoint
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BINS = 16
-SETS = "doc_id long, n long, set_a long, set_b long, prefix array<long>, places array<int>, bins array<int>, grams array<long>"
+SETS = "doc_id long, n long, set_a long, set_b long, first int, last int, bins array<int>, grams array<long>"
+#: How often an n-gram occurs is counted by its upper 48 bits. This only orders n-grams.
+COUNTED = ~np.uint64(0xFFFF)
 
 
 def gram_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,13 +71,13 @@ def near_duplicates(
 
     def ask(group: tuple, table: pa.Table) -> pa.Table:
         _, grams = gram_sets(texts_of(table, "__text"), length)
-        keys, counts = np.unique(grams, return_counts=True)
+        keys, counts = np.unique(grams & COUNTED, return_counts=True)
         return messages(group[0].as_py(), keys, counts, by_range(keys, buckets))
 
     def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
         owner, grams = gram_sets(texts_of(table, "__text"), length)
         keys, counts = answered(answers)
-        shared, at = member(grams, keys)
+        shared, at = member(grams & COUNTED, keys)
         seen = np.ones(len(grams), np.int64)
         seen[shared] = counts[at[shared]]
         order = np.lexsort((grams, seen, owner))
@@ -85,23 +87,25 @@ def near_duplicates(
         rows = {name.split()[0]: [] for name in SETS.split(", ")}
         for doc_id, size, end in zip(table["doc_id"].to_pylist(), n.tolist(), ends.tolist()):
             own, often = grams[end - size : end], seen[end - size : end]
-            places = np.flatnonzero(often[: size - -(-size * percent // 100) + 1] > 1) if size else own[:0].astype(np.int64)
+            # The n-grams to meet at: the first ones, less those that no other document has.
+            last = size - -(-size * percent // 100) + 1 if size else 0
+            first = int(np.searchsorted(often[:last], 2))
             rows["doc_id"].append(doc_id)
             rows["n"].append(size)
             rows["set_a"].append(int(own.sum(dtype=np.uint64).view(np.int64)))
             rows["set_b"].append(int(fingerprints.mixed(own).sum(dtype=np.uint64).view(np.int64)))
-            rows["prefix"].append(own[places].view(np.int64))
-            rows["places"].append(places.astype(np.int32))
-            rows["bins"].append(np.bincount((own & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS).astype(np.int32) if len(places) else [])
-            rows["grams"].append(own.view(np.int64) if len(places) else [])
-        kinds = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64())]
+            rows["first"].append(first)
+            rows["last"].append(last)
+            rows["bins"].append(np.bincount((own & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS).astype(np.int32) if first < last else [])
+            rows["grams"].append(own.view(np.int64) if first < last else [])
+        kinds = [pa.int64()] * 4 + [pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64())]
         return pa.table([pa.array(rows[c], k) for c, k in zip(rows, kinds)], names=list(rows))
 
     answers = compare(blocked.groupBy(BLOCK).applyInArrow(ask, MESSAGE), counted)
     sets = checkpoint(blocked.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(describe, SETS))
     same = ["n", "set_a", "set_b"]
     classes = sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("component"))
-    leaders = sets.where("size(prefix) > 0").join(classes.withColumnRenamed("component", "doc_id"), [*same, "doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    leaders = sets.where("first < last").join(classes.withColumnRenamed("component", "doc_id"), [*same, "doc_id"], "left_semi").dropDuplicates(["doc_id"])
     linked = components(links(checkpoint(leaders), percent)).withColumnRenamed("component", "far")
     resolved = classes.join(linked, classes.component == linked.node, "left").select(*same, F.coalesce("far", "component").alias("component"))
     return sets.select("doc_id", *same).join(resolved, same, "left").select(
@@ -111,9 +115,8 @@ def near_duplicates(
 
 def links(leaders: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents which any chain of links connects."""
-    entries = leaders.select("doc_id", "n", F.explode(F.arrays_zip("prefix", "places")).alias("e")).select(
-        F.col("e.prefix").alias("gram"), "doc_id", "n", F.col("e.places").alias("place")
-    )
+    prefix = F.posexplode(F.slice("grams", F.col("first") + 1, F.col("last") - F.col("first"))).alias("i", "gram")
+    entries = leaders.select("doc_id", "n", "first", prefix).select("gram", "doc_id", "n", (F.col("first") + F.col("i")).alias("place"))
     pivots = entries.groupBy("gram").agg(F.min(F.struct("doc_id", "n", "place")).alias("p"), F.count("*").alias("members")).where("members > 1")
     with_pivot = entries.join(pivots.drop("members"), "gram")
     near = with_pivot.select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b"), *_sizes("p.n", "n", "p.place", "place"))
