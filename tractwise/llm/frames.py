@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,3 +31,13 @@ def total_bytes(df: DataFrame, text: str) -> int:
     """UTF-8 bytes of a text column, plus one per row."""
     size = F.sum(F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long") + 1)
     return int(df.agg(F.coalesce(size, F.lit(0)).alias("n")).first()["n"])
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of frames that nothing refers to any more.
+
+    It does so when the driver collects garbage, which may take half an hour. Long
+    jobs call this after a checkpoint, so that disks hold one phase at a time.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tractwise.llm import fingerprints
 from tractwise.llm.components import components
+from tractwise.llm.frames import release_shuffles
 from tractwise.llm.recurrence import BLOCK, MESSAGE, answered, by_range, compare, counted, in_blocks, joined, member, messages, runs, texts_of
 from tractwise.session import checkpoint
 
@@ -67,6 +68,20 @@ def near_duplicates(
     component. Other columns are not looked at.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("__text"))
+    sets = described(docs, length, percent, block_bytes)
+    release_shuffles(docs.sparkSession)
+    same = ["n", "set_a", "set_b"]
+    classes = sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("component"))
+    leaders = sets.where("first < last").join(classes.withColumnRenamed("component", "doc_id"), [*same, "doc_id"], "left_semi")
+    linked = components(links(checkpoint(leaders), percent)).withColumnRenamed("component", "far")
+    resolved = classes.join(linked, classes.component == linked.node, "left").select(*same, F.coalesce("far", "component").alias("component"))
+    return sets.select("doc_id", *same).join(resolved, same, "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+    )
+
+
+def described(docs: DataFrame, length: int, percent: int, block_bytes: int) -> DataFrame:
+    """Each document's n-grams, rarest first, where any that it has to share is shared."""
     blocked, buckets = in_blocks(docs, "doc_id", "__text", block_bytes)
 
     def ask(group: tuple, table: pa.Table) -> pa.Table:
@@ -102,15 +117,7 @@ def near_duplicates(
         return pa.table([pa.array(rows[c], k) for c, k in zip(rows, kinds)], names=list(rows))
 
     answers = compare(blocked.groupBy(BLOCK).applyInArrow(ask, MESSAGE), counted)
-    sets = checkpoint(blocked.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(describe, SETS))
-    same = ["n", "set_a", "set_b"]
-    classes = sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("component"))
-    leaders = sets.where("first < last").join(classes.withColumnRenamed("component", "doc_id"), [*same, "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    linked = components(links(checkpoint(leaders), percent)).withColumnRenamed("component", "far")
-    resolved = classes.join(linked, classes.component == linked.node, "left").select(*same, F.coalesce("far", "component").alias("component"))
-    return sets.select("doc_id", *same).join(resolved, same, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
+    return checkpoint(blocked.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(describe, SETS))
 
 
 def links(leaders: DataFrame, percent: int) -> DataFrame:
