@@ -1,11 +1,15 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 
+#: Spark starts its Python workers with this path.
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([REPO, *filter(None, [os.environ.get("PYTHONPATH")])])
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -39,21 +43,3 @@ def spark(scratch):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
-
-
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every Parquet table of a folder as a view."""
-    con = duckdb.connect()
-    for name in sorted(os.listdir(folder)):
-        if name.endswith(".parquet"):
-            table = name[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
-    return con
-
-
-def canonical(rows, ndigits=9):
-    """Rows as a sorted list of tuples with floats rounded, for multiset equality."""
-    out = []
-    for r in rows:
-        out.append(tuple(round(v, ndigits) if isinstance(v, float) else v for v in r))
-    return sorted(out, key=lambda t: tuple((v is None, str(type(v)), v if v is not None else 0) for v in t))

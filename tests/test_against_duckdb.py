@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import canonical, duckdb_over
+from table_compare import canonical, duckdb_over
 from tractwise import jobs
 from tractwise.plans import checks, marts, reports, staging
 

@@ -138,7 +138,7 @@ def test_quarantine_matches_counts(spark, data_dir):
 
 
 def test_restart_after_a_stop_converges(spark, data_dir):
-    from conftest import canonical, duckdb_over
+    from table_compare import canonical, duckdb_over
 
     target, other = os.path.join(data_dir, "sf0.01"), os.path.join(data_dir, "odd")
     # A run over other inputs finished, then a run over the target stopped

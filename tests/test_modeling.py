@@ -180,7 +180,7 @@ def test_small_class_gets_a_test_row(spark):
     df = spark.createDataFrame(rows, "census_block_group string, acs_year int, log_median_income double, pct_under_25k double, label int")
     split = modeling.stratified_split(df, 0.2, 1).collect()
     assert any(r["label"] == 1 and r["split"] == "test" for r in split)
-    assert sum(r["split"] == "test" for r in split) == round(0.2 * 6) + round(0.2 * 40)
+    assert sum(r["split"] == "test" for r in split) == 2 + 8  # the first block groups that reach a fifth of 6 and of 40 rows
 
 
 def test_scoring_is_consistent_and_ranks_well(spark, data_dir):

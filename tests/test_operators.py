@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import canonical
+from table_compare import canonical
 from tractwise import jobs
 from tractwise.functions import composite_score, risk_label, tier_label
 from tractwise.operators.frames import (

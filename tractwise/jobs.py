@@ -25,7 +25,7 @@ from .sources import (
     vintage_schema_diff as diff_vintages,
 )
 from .session import checkpoint
-from .sources.catalog import ensure_namespaces, namespace_location
+from .sources.catalog import ensure_namespaces, namespace_location, table_exists
 from .spec import DEFAULT_SPEC, MARTS_DB, SOURCE_TABLES, STAGING_DB, SUBJECTS, YEARS, subject_table
 
 SUBJECT_TABLES = tuple(subject_table(s, y) for s in SUBJECTS for y in YEARS)
@@ -71,7 +71,7 @@ def table_inventory(spark: SparkSession, source_dir: str, pattern: str | None =
     return list_tables(spark, pattern)
 
 
-def column_inventory(spark: SparkSession, source_dir: str, table: str = "cbg_b25_2019", prefix: str = "B25070") -> DataFrame:
+def column_inventory(spark: SparkSession, source_dir: str, table: str = "cbg_b25_2019", prefix: str = "") -> DataFrame:
     """Columns of one raw table in stored order, optionally one series only."""
     return list_columns(raw_tables(spark, source_dir).read(table), prefix)
 
@@ -189,9 +189,10 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def replace_vintage(spark: SparkSession, source_dir: str, year: int = 2020) -> DataFrame:
-    """Build the fact table from the folder, then rebuild one year of it in
-    place from that year's tables; the whole table afterwards."""
-    mart_block_group_fact(spark, source_dir)
+    """Rebuild one year of the fact table from that year's tables; the whole table
+    afterwards. Other years stay as they are. Without a fact table, one is built first."""
+    if not table_exists(spark, MARTS_DB, marts.FACT_TABLE):
+        mart_block_group_fact(spark, source_dir)
     return replace_one_vintage(raw_tables(spark, source_dir), year, DEFAULT_SPEC)
 
 
@@ -261,9 +262,9 @@ def custom_weight_scores(spark: SparkSession, source_dir: str, terms=DEFAULT_SPE
     return reports.custom_weight_scores(_fact(spark, source_dir), terms, threshold)
 
 
-def year_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each income tier's summary measures for both years side by side."""
-    return reports.year_comparison(_summary(spark, source_dir), YEARS)
+def year_comparison(spark: SparkSession, source_dir: str, years=YEARS) -> DataFrame:
+    """Each income tier's summary measures for the chosen years side by side."""
+    return reports.year_comparison(_summary(spark, source_dir), years)
 
 
 def tier_disparity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,7 +365,7 @@ _DUCKDB_TYPE_NAME = "CASE lower(data_type) WHEN 'varchar' THEN 'string' ELSE low
 COLUMN_INVENTORY_DUCKDB = f"""SELECT CAST(ordinal_position AS INTEGER) AS ordinal_position, column_name,
   {_DUCKDB_TYPE_NAME} AS data_type
 FROM information_schema.columns
-WHERE table_name = 'cbg_b25_2019' AND starts_with(column_name, 'B25070')
+WHERE table_name = 'cbg_b25_2019'
 ORDER BY ordinal_position"""
 
 SERIES_PREFIXES_DUCKDB = """SELECT DISTINCT substr(column_name, 1, 6) AS series_prefix

@@ -35,7 +35,7 @@ from .staging import (
     health_sql,
 )
 
-KEY_PATTERN = "^[0-9]{12}$"
+KEY_PATTERN = r"\A[0-9]{12}\z"
 """A well-formed block-group key: exactly 12 ASCII digits."""
 
 

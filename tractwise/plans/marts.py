@@ -169,14 +169,18 @@ POVERTY_COLUMNS = (
 def poverty_by_bracket(fact: DataFrame, poverty: DataFrame) -> DataFrame:
     """Poverty measures of the fact's block groups per income tier and year.
 
-    Each fact row is matched with the poverty rows of its block group and
-    year (left join, so fact rows without poverty data still count). Per
+    Each fact row is matched with the poverty row of its block group and year
+    (left join, so fact rows without poverty data still count). Of repeated
+    poverty rows, the one with the largest universe, then the most people below
+    the line, is used. Per
     group: fact rows, rows with a known poverty rate, the exact unweighted
     mean rate, the totals, and the pooled share ``100 * below / universe``.
     Both sides are narrow and already keyed on (block group, year), so the
     join is one exchange of each; the rollup aggregates map-side first.
     """
-    rows = fact.select(*JOIN_KEYS, "income_tier").join(poverty, list(JOIN_KEYS), "left")
+    measured = ["poverty_universe", "below_poverty", "poverty_rate_pct"]
+    single = poverty.groupBy(*JOIN_KEYS).agg(F.max(F.struct(*measured)).alias("p")).select(*JOIN_KEYS, "p.*")
+    rows = fact.select(*JOIN_KEYS, "income_tier").join(single, list(JOIN_KEYS), "left")
     measures = [
         F.count(F.lit(1)).alias("cbg_count"),
         F.count("poverty_rate_pct").alias("cbg_with_poverty_data"),
@@ -293,7 +297,8 @@ SELECT state, income_tier, acs_year, count(*) AS cbg_count,
 FROM f GROUP BY state, income_tier, acs_year"""
 
 POVERTY_BY_BRACKET_DUCKDB = f"""WITH f AS ({MART_BLOCK_GROUP_FACT_DUCKDB}),
-p AS ({POVERTY_DUCKDB})
+p AS (SELECT * FROM ({POVERTY_DUCKDB}) QUALIFY row_number() OVER (PARTITION BY census_block_group, acs_year
+  ORDER BY poverty_universe DESC NULLS LAST, below_poverty DESC NULLS LAST) = 1)
 SELECT f.income_tier, f.acs_year, count(*) AS cbg_count, count(p.poverty_rate_pct) AS cbg_with_poverty_data,
   {_mean_duckdb('p.poverty_rate_pct', 100)} AS avg_poverty_rate_pct,
   CAST(sum(p.poverty_universe) AS BIGINT) AS total_poverty_universe,

@@ -62,7 +62,8 @@ def year_comparison(summary: DataFrame, years: Sequence[int] = DEFAULT_SPEC.year
         for name, source in YEAR_COMPARISON_MEASURES
         for y in years
     ]
-    return summary.groupBy("income_tier").agg(*aggs).orderBy("income_tier")
+    chosen = summary.where(F.col(YEAR).isin([int(y) for y in years]))
+    return chosen.groupBy("income_tier").agg(*aggs).orderBy("income_tier")
 
 
 DISPARITY_METRICS = (

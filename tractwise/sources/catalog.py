@@ -8,6 +8,7 @@ after a stop, ends with the same rows and never appends a second copy.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,9 @@ def namespace_location(spark: SparkSession, namespace: str) -> str:
     return info["Location"].rstrip("/")
 
 
-def table_path(spark: SparkSession, namespace: str, table: str) -> str:
-    return f"{namespace_location(spark, namespace)}/{table}"
+def new_table_path(spark: SparkSession, namespace: str, table: str) -> str:
+    """A folder for one build of a table that no other build uses."""
+    return f"{namespace_location(spark, namespace)}/{table}/{uuid.uuid4()}"
 
 
 def materialize_table(
@@ -42,13 +44,13 @@ def materialize_table(
 ) -> DataFrame:
     """Replace a table with the rows of ``df`` and return the table.
 
-    The namespace is created when missing. The table is Parquet at a fixed
-    path under the namespace, so a new session (or a restart after a stop)
-    overwrites the same files instead of failing on an existing location.
+    The namespace is created when missing. Every build writes a new folder and
+    then points the table at it. Frames read from an earlier build stay valid: its
+    files are left in place until the owner of the warehouse clears them.
     """
     spark = df.sparkSession
     ensure_namespaces(spark, [namespace])
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_path(spark, namespace, table))
+    writer = df.write.mode("overwrite").format("parquet").option("path", new_table_path(spark, namespace, table))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"{q(namespace)}.{q(table)}")
@@ -90,18 +92,15 @@ def snapshot_tables(sources, names: Sequence[str], namespace: str = STAGING_DB)
     """Copy tables whole and unchanged into a namespace, replacing old copies.
 
     Also makes sure both model namespaces exist. Returns one row per copy with
-    ``table_name`` and ``row_count``, counted on the written copy.
+    ``table_name`` and ``row_count``, counted on the written copy. The counts are
+    finished values, so later copies don't change them.
     """
     spark = sources.spark
     ensure_namespaces(spark, [STAGING_DB, MARTS_DB, namespace])
     for name in names:
         materialize_table(sources.read(name), namespace, name.lower())
-    counts = [
-        spark.table(f"{q(namespace)}.{q(name.lower())}").agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name.lower()).alias("table_name"), "row_count")
-        for name in names
-    ]
-    return _union_all(counts)
+    counts = [(name.lower(), spark.table(f"{q(namespace)}.{q(name.lower())}").count()) for name in names]
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -26,7 +26,8 @@ def export_table(
         if not 0 <= sample_fraction <= 1:
             raise ValueError("sample_fraction must lie in [0, 1]")
         sample = df.sample(withReplacement=False, fraction=float(sample_fraction), seed=seed)
-        sample.write.mode("overwrite").option("header", True).csv(csv_path)
+        spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        sample.write.mode("overwrite").options(header=True, **spaces).csv(csv_path)
     return df.sparkSession.read.schema(df.schema).parquet(parquet_path)
 
 
