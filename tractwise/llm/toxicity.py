@@ -127,7 +127,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", prior: fl
         counts.unpersist()
         return Lexicon({}, -1.0)
     share = (F.col("n0") + F.col("n1")) / (total.n0 + total.n1)
-    odds = lambda n, size: F.log((n + prior * share) / (size + prior - n - prior * share))
+    odds = lambda n, size: F.log((n + prior * share) / (size + prior + 1 - n - prior * share))
     scored = counts.where("w <> ''").withColumn("s", odds(F.col("n1"), total.n1) - odds(F.col("n0"), total.n0))
     scored = scored.withColumn("z", F.col("s") / F.sqrt(1 / (F.col("n1") + prior * share) + 1 / (F.col("n0") + prior * share)))
     surest = scored.where((F.col("z") >= least_z) & (F.col("s") >= 2)).orderBy(F.desc("z"), "w").limit(most)
