@@ -178,13 +178,13 @@ def test_toxicity_on_held_out_rows(spark, none):
     rng = random.Random(2)
     rows = []
     for i in range(1500):
-        w = [f"word{chr(97 + rng.randrange(26))}" for _ in range(rng.randrange(5, 80))]
+        w = ["".join(rng.choices("abcdefghijklmnop", k=3)) for _ in range(rng.randrange(5, 80))]
         if i % 4 == 0:
             w[rng.randrange(len(w))] = rng.choice(["badmarker", "worsemarker"])
         rows.append((i, " ".join(w), int(i % 4 == 0)))
     df = spark.createDataFrame(rows + [(9000, None, 1), (9001, "", 0)], "doc_id int, text string, toxic int")
     scored = score_toxicity(df, fit(df.where("doc_id < 1000"))).where("doc_id between 1000 and 1499 or doc_id >= 9000").collect()
-    assert all((r.score >= 0.5) == bool(r.toxic) for r in scored if r.doc_id < 9000)
+    assert [(r.text, r.score) for r in scored if r.doc_id < 9000 and (r.score >= 0.5) != bool(r.toxic)] == []
     assert all(0 <= r.score < 0.5 for r in scored if r.doc_id >= 9000)
     assert score_toxicity(none, fit(none.withColumnRenamed("n_words", "toxic").selectExpr("text", "1 toxic"))).count() == 0
 

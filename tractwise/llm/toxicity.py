@@ -26,6 +26,8 @@ from tractwise.llm.frames import without
 from tractwise.llm.word_cache import WordCache
 
 WORD = re.compile(r"[^\W\d_]+")
+#: The sum that a text without any suspicious word stands for.
+NOTHING = -5.0
 #: Distinct words that a task counts before it hands them on.
 FLUSH = 200_000
 
@@ -84,7 +86,7 @@ class Lexicon:
     def surprise(self, text: str) -> float:
         """What all passages score beyond the best that chance gives a text of this length."""
         found, n = self.passages(text)
-        return sum(s for s, _, _ in found) - math.log(n + 2)
+        return (sum(s for s, _, _ in found) if found else NOTHING) - math.log(n + 2)
 
     def probability(self, text: str) -> float:
         x = (self.surprise(text) - self.middle) / self.scale
