@@ -126,7 +126,9 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.4, min_
     return (
         counted.withColumn("base_failed", failed)
         .withColumn("lost_share", lost)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost))
+        # rand() is never below 0. It keeps a filter on this column from being moved below the
+        # steps above, where their expressions would be nested and run again for every word.
+        .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost) & (F.rand(0) >= 0))
         .withColumn(text, F.when(F.col(text).isNotNull(), F.array_join("__good", "\n")))
         .drop("__lines", "__good")
     )
