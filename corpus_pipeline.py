@@ -19,12 +19,13 @@ from tractwise.llm.packing import pack_documents
 from tractwise.llm.quality import clean_lines
 from tractwise.llm.repeated_passages import remove_repeated_passages
 from tractwise.llm.toxicity import fit, score_toxicity
-from tractwise.session import ensure_checkpoint_dir
+from tractwise.session import checkpoint, ensure_checkpoint_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove bad lines; drop documents that fail the base rules or lose too much."""
-    kept = clean_lines(docs).where("kept")
+    # The checkpoint keeps the filter from being merged into the expressions it depends on.
+    kept = checkpoint(clean_lines(docs)).where("kept")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
