@@ -156,7 +156,7 @@ def calibrated(lexicon: Lexicon, rows: DataFrame) -> Lexicon:
     errors = (np.concatenate([[0], np.cumsum(toxic)]) / max(1, toxic.sum())) + (clean.sum() - np.concatenate([[0], np.cumsum(clean)])) / max(1, clean.sum())
     best = np.flatnonzero(errors <= errors.min() + 1e-12)
     middle = (best.min() + best.max()) / 2
-    return Lexicon(lexicon.scores, lexicon.other, (middle - 400) / 4, 1.0)
+    return Lexicon(lexicon.scores, lexicon.other, max((middle - 400) / 4, NOTHING), 1.0)  # no passage, not toxic
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text", column: str = "score") -> DataFrame:
