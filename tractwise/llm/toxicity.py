@@ -103,8 +103,9 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", prior: fl
     surest: the size bound of the model. Without both classes no text is toxic.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(F.col(text).alias("t"), F.col(label).cast("int").alias("y"))
-    # Near copies mostly share their lowest word hash: each family counts a few times, not thousands.
-    family = F.array_min(F.transform(F.split("t", " "), lambda w: F.xxhash64(w)))
+    # Near copies mostly share their lowest sentence hash: each family counts a few times, not thousands.
+    sentences = F.filter(F.split("t", r"[.\n]\s*"), lambda x: x != "")
+    family = F.coalesce(F.array_min(F.transform(sentences, lambda x: F.xxhash64(x))), F.lit(0))
     distinct = rows.withColumn("family", family).dropDuplicates(["y", "family"]).select("t", "y")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
