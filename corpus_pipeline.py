@@ -18,7 +18,7 @@ from tractwise.llm.ngram_join import near_duplicates
 from tractwise.llm.packing import pack_documents
 from tractwise.llm.quality import clean_lines
 from tractwise.llm.repeated_passages import remove_repeated_passages
-from tractwise.llm.toxicity import fit, score_toxicity
+from tractwise.llm.toxicity import fit, labelled_sample, score_toxicity
 from tractwise.session import checkpoint, ensure_checkpoint_dir
 
 
@@ -31,8 +31,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop toxic documents, as learned from the folder's labels."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    lexicon = fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = fit(labelled_sample(docs, read_table(spark, folder, "labels")))
     return score_toxicity(docs, lexicon).where("score < 0.5").select(docs.columns)
 
 

@@ -18,7 +18,7 @@ from tractwise.llm.repeated_passages import remove_repeated_passages
 from tractwise.llm.sentencepiece_codec import decode_ids, encode_texts
 from tractwise.llm.sharding import shard_of, shuffle_into_shards
 from tractwise.llm.token_counts import count_tokens
-from tractwise.llm.toxicity import fit, score_toxicity
+from tractwise.llm.toxicity import fit, labelled_sample, score_toxicity
 from tractwise.llm.vector_links import link_vectors
 
 
@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a fifth of the labels is held out of the fit."""
     docs, labels = _texts(spark, folder), read_table(spark, folder, "labels").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    lexicon = fit(docs.join(labels.where(~held_out), "doc_id"))
+    lexicon = fit(labelled_sample(docs, labels.where(~held_out)))
     scored = score_toxicity(docs, lexicon)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

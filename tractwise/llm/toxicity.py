@@ -24,10 +24,13 @@ from pyspark.sql.functions import pandas_udf
 
 from tractwise.llm.frames import without
 from tractwise.llm.word_cache import WordCache
+from tractwise.session import checkpoint
 
 WORD = re.compile(r"[^\W\d_]+")
 #: The sum that a text without any suspicious word stands for.
 NOTHING = -5.0
+#: Labelled documents that a lexicon is learned from.
+SAMPLE = 20_000
 #: Distinct words that a task counts before it hands them on.
 FLUSH = 200_000
 
@@ -94,6 +97,18 @@ class Lexicon:
         return math.exp(-math.log(2) * math.exp(-min(max(x, -30.0), 30.0)))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = SAMPLE) -> DataFrame:
+    """(text, label) of at most ``most`` labelled documents, chosen by a hash of their key.
+
+    The bound holds for the fit alone. It lets the chosen keys go to every task, so
+    that the documents are scanned once and only chosen texts are moved. Labels
+    other than 0 and 1 and null keys are ignored.
+    """
+    sound = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, label)
+    chosen = sound.orderBy(F.xxhash64(key), key, label).limit(most)
+    return checkpoint(docs.select(key, text).join(F.broadcast(chosen), key).select(text, label))
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", prior: float = 100.0, least_z: float = 3.5, most: int = 50_000) -> Lexicon:
     """Learn a lexicon from rows with a text and a label of 0 or 1; others are ignored.
 
