@@ -7,7 +7,7 @@ import pytest
 
 from table_compare import canonical, duckdb_over
 from tractwise import jobs
-from tractwise.plans import checks, marts, reports, staging
+from tractwise.plans import checks, households, marts, reports, staging
 
 CASES = {
     "stg_income_brackets": (jobs.stg_income_brackets, staging.STG_INCOME_BRACKETS_DUCKDB),
@@ -23,6 +23,7 @@ CASES = {
     "health_by_bracket": (jobs.health_by_bracket, marts.HEALTH_BY_BRACKET_DUCKDB),
     "state_summary": (jobs.state_summary, marts.MART_STATE_SUMMARY_DUCKDB),
     "poverty_by_bracket": (jobs.poverty_by_bracket, marts.POVERTY_BY_BRACKET_DUCKDB),
+    "owner_cost_burden": (jobs.owner_cost_burden, households.OWNER_COST_BURDEN_DUCKDB),
     "income_tier_distribution": (jobs.income_tier_distribution, checks.INCOME_TIER_DISTRIBUTION_DUCKDB),
     "null_median_count": (jobs.null_median_count, checks.NULL_MEDIAN_COUNT_DUCKDB),
     "labor_housing_rate_means": (jobs.labor_housing_rate_means, checks.LABOR_HOUSING_RATE_MEANS_DUCKDB),

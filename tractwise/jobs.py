@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import checks, marts, modeling, reports, staging
+from .plans import checks, households, marts, modeling, reports, staging
 from .plans.refresh import full_refresh, replace_vintage as replace_one_vintage
 from .sources import (
     SourceTables,
@@ -26,7 +26,7 @@ from .sources import (
 )
 from .session import checkpoint
 from .sources.catalog import ensure_namespaces, namespace_location, table_exists
-from .spec import DEFAULT_SPEC, MARTS_DB, SOURCE_TABLES, STAGING_DB, SUBJECTS, YEARS, subject_table
+from .spec import DEFAULT_SPEC, MARTS_DB, SOURCE_TABLES, STAGING_DB, SUBJECTS, TOP_BRACKET_INCOME, YEAR, YEARS, subject_table
 
 SUBJECT_TABLES = tuple(subject_table(s, y) for s in SUBJECTS for y in YEARS)
 
@@ -183,6 +183,16 @@ def poverty_by_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize_table(marts.poverty_by_bracket(fact, poverty), MARTS_DB, marts.POVERTY_TABLE)
 
 
+def owner_cost_burden(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Owner households with housing costs of 30% of income or more, per income tier and year."""
+    return households.owner_cost_burden(raw_tables(spark, source_dir))
+
+
+def income_gini(spark: SparkSession, source_dir: str, top_income: float = TOP_BRACKET_INCOME) -> DataFrame:
+    """Estimated Gini index of household income per block group and year."""
+    return households.income_gini(raw_tables(spark, source_dir), top_income=top_income)
+
+
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot, check, stage and write both marts; the summary of the run."""
     return full_refresh(raw_tables(spark, source_dir), DEFAULT_SPEC)
@@ -224,6 +234,34 @@ def fact_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     return mart_block_group_fact(spark, source_dir).limit(n)
 
 
+def relation_preview(
+    spark: SparkSession, source_dir: str, relation: str = "cbg_b19_2019", n: int = 5, year: int | None = None
+) -> DataFrame:
+    """A few rows of a source table, staging view or mart; a year selects rows of views and marts."""
+    if relation in SOURCE_TABLES:
+        return raw_tables(spark, source_dir).read(relation).limit(n)
+    builders = {
+        staging.INCOME_VIEW: stg_income_brackets,
+        staging.LABOR_HOUSING_VIEW: stg_labor_housing,
+        staging.HEALTH_GEO_VIEW: stg_health_geo,
+        marts.FACT_TABLE: _fact,
+        marts.SUMMARY_TABLE: _summary,
+    }
+    if relation not in builders:
+        raise ValueError(f"no relation {relation!r}; choose one of {sorted([*SOURCE_TABLES, *builders])}")
+    rows = builders[relation](spark, source_dir)
+    return (rows if year is None else rows.where(rows[YEAR] == year)).limit(n)
+
+
+def quality_report(spark: SparkSession, source_dir: str, least_rows: int = 1) -> DataFrame:
+    """Pass or fail of every check of a load and build, with the number found."""
+    views, fact = _views(spark, source_dir), marts.build_fact(spark, DEFAULT_SPEC, STAGING_DB)
+    income, health = views[staging.INCOME_VIEW], views[staging.HEALTH_GEO_VIEW]
+    return checks.quality_report(
+        raw_tables(spark, source_dir), income, health, fact, marts.national_summary(fact), DEFAULT_SPEC, least_rows
+    )
+
+
 def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows per risk label and year."""
     return checks.risk_distribution(_fact(spark, source_dir))

@@ -125,6 +125,56 @@ def _zero_filled(spark: SparkSession, counts: DataFrame, keys: Sequence[tuple],
     )
 
 
+#: States a complete load covers: the fifty, the federal district and Puerto Rico.
+STATE_COUNT = 52
+
+
+def quality_report(
+    sources: SourceTables,
+    income: DataFrame,
+    health_geo: DataFrame,
+    fact: DataFrame,
+    summary: DataFrame,
+    spec: CensusSpec = DEFAULT_SPEC,
+    least_rows: int = 1,
+) -> DataFrame:
+    """One row per check of a load and build: the number found, and whether it passes.
+
+    A failed check is a row like any other. Each relation is aggregated once; the
+    parts of a number that come from two relations are summed at the end.
+    """
+    by_key = fact.groupBy(OUT_KEY, YEAR).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("adversity_score").between(0, 100)).alias("outside")
+    )
+    repeated = by_key.agg(
+        F.sum("n").alias("fact_rows"),
+        F.count_if(F.col("n") > 1).alias("repeated_keys"),
+        F.sum("outside").alias("scores_out_of_range"),
+        F.sum("n").alias("summary_difference"),
+    )
+    parts = [
+        *[sources.read(subject_table("b19", y)).agg(F.count(F.lit(1)).alias(f"income_rows_{y}")) for y in spec.years],
+        income.agg(
+            F.countDistinct("income_tier", YEAR).alias("tier_years"),
+            F.count_if(F.col("median_hh_income").isNull()).alias("null_medians"),
+        ),
+        health_geo.agg(F.countDistinct("state").alias("states")),
+        repeated,
+        summary.agg((-F.sum("cbg_count")).alias("summary_difference")),
+    ]
+    rows = _union_all([p.unpivot([], p.columns, "check_name", "found") for p in parts])
+    observed = rows.groupBy("check_name").agg(F.coalesce(F.sum("found"), F.lit(0)).cast("long").alias("observed"))
+    found, name = F.col("observed"), F.col("check_name")
+    passed = (
+        F.when(name.startswith("income_rows_"), found >= least_rows)
+        .when(name == "fact_rows", found >= 1)
+        .when(name == "tier_years", found == len(spec.tier_labels) * len(spec.years))
+        .when(name == "states", found == STATE_COUNT)
+        .otherwise(found == 0)
+    )
+    return observed.withColumn("passed", passed)
+
+
 FUNNEL_STAGES = ("income_raw", "income_staged", "labor_housing_staged", "health_geo_staged", "joined", "fact")
 
 

@@ -12,6 +12,8 @@ rows before the single shuffle; a hot tier costs nothing extra.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,13 +45,14 @@ FACT_COLUMNS = (
 )
 
 
-def joined_sql(income: str, labor: str, health: str) -> str:
-    """The three-way join of the staging relations, before any filter."""
+def joined_sql(income: str, labor: str, health: str, more: Sequence[str] = ()) -> str:
+    """The three-way join of the staging relations, before any filter; ``more``
+    names further columns of the labor and housing relation."""
     return f"""SELECT i.{q(OUT_KEY)}, i.{q(YEAR)}, h.state, h.county, h.latitude, h.longitude,
   i.median_hh_income, i.income_tier, i.hh_total, {", ".join("i." + c for c in BAND_COLUMNS)},
   l.labor_force, l.unemployed, l.unemployment_rate_pct,
   l.renter_hh_total, l.rent_burdened_30_plus, l.rent_severely_burdened, l.rent_burden_rate_pct,
-  h.uninsured_working_age, h.uninsured_rate_pct
+  h.uninsured_working_age, h.uninsured_rate_pct{"".join(f", l.{q(c)}" for c in more)}
 FROM {income} i
 JOIN {labor} l ON i.{q(OUT_KEY)} = l.{q(OUT_KEY)} AND i.{q(YEAR)} = l.{q(YEAR)}
 JOIN {health} h ON i.{q(OUT_KEY)} = h.{q(OUT_KEY)} AND i.{q(YEAR)} = h.{q(YEAR)}"""
@@ -59,12 +62,17 @@ def staging_relations(namespace: str = STAGING_DB) -> tuple[str, str, str]:
     return tuple(q(f"{namespace}.{v}") for v in (INCOME_VIEW, LABOR_HOUSING_VIEW, HEALTH_GEO_VIEW))
 
 
+def reliable_rows(spec: CensusSpec = DEFAULT_SPEC) -> str:
+    """The fact's row filter on the joined relations."""
+    return f"i.median_hh_income IS NOT NULL AND i.hh_total > {int(spec.min_households)}"
+
+
 def scored_fact_sql(relations: tuple[str, str, str], spec: CensusSpec = DEFAULT_SPEC) -> str:
     """Filtered, scored and labelled rows of the join of three staging
     relations (view names or parenthesised queries)."""
     score = composite_score(spec.score_terms)
     joined = joined_sql(*relations)
-    joined += f"\nWHERE i.median_hh_income IS NOT NULL AND i.hh_total > {int(spec.min_households)}"
+    joined += f"\nWHERE {reliable_rows(spec)}"
     base = ", ".join(q(c) for c in FACT_COLUMNS[:-2])
     return f"""SELECT {base},
   CAST(score AS DOUBLE) AS adversity_score,

@@ -12,6 +12,8 @@ only the columns a consumer needs are scanned and row filters reach Parquet.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from ..functions import null_safe_sum, q, rate_pct, tier_label
@@ -58,9 +60,13 @@ def income_brackets_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC)
     )
 
 
-def labor_housing_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) -> str:
+def labor_housing_sql(
+    sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC, more_housing: Mapping[str, str] | None = None
+) -> str:
     """Employment rows with a population 16+ above 0, each paired with every
-    housing row of the same block group and year."""
+    housing row of the same block group and year. ``more_housing`` names further
+    columns, as SQL over the cells of the same housing row."""
+    more = dict(more_housing or {})
     pop, lf, unemp = (q(LABOR_CELLS[k]) for k in ("pop_16_and_over", "labor_force", "unemployed"))
     labor_select = f"{q(KEY)} AS {q(OUT_KEY)}, {pop} AS pop_16_and_over, {lf} AS labor_force, {unemp} AS unemployed"
     labor = stack_vintages_sql(
@@ -71,6 +77,7 @@ def labor_housing_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) ->
         f"{q(KEY)} AS {q(OUT_KEY)}, {renters} AS renter_hh_total,"
         f" {null_safe_sum(RENT_CELLS['burdened_cells'])} AS rent_burdened_30_plus,"
         f" {null_safe_sum([RENT_CELLS['severe_cell']])} AS rent_severely_burdened"
+        + "".join(f", {expr} AS {q(name)}" for name, expr in more.items())
     )
     housing = stack_vintages_sql(
         {y: (housing_select, sources.relation(subject_table("b25", y)), None) for y in spec.years}
@@ -78,7 +85,7 @@ def labor_housing_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) ->
     return f"""SELECT l.{q(OUT_KEY)}, l.{q(YEAR)}, l.pop_16_and_over, l.labor_force, l.unemployed,
   CAST({rate_pct('l.unemployed', 'l.labor_force')} AS DOUBLE) AS unemployment_rate_pct,
   h.renter_hh_total, h.rent_burdened_30_plus, h.rent_severely_burdened,
-  CAST({rate_pct('h.rent_burdened_30_plus', 'h.renter_hh_total')} AS DOUBLE) AS rent_burden_rate_pct
+  CAST({rate_pct('h.rent_burdened_30_plus', 'h.renter_hh_total')} AS DOUBLE) AS rent_burden_rate_pct{"".join(f", h.{q(name)}" for name in more)}
 FROM (
 {labor}
 ) l

@@ -75,8 +75,16 @@ MIN_HOUSEHOLDS = 50
 INCOME_CELLS = {"median_hh_income": "B19013e1", "hh_total": "B19001e1"}
 LABOR_CELLS = {"pop_16_and_over": "B23025e1", "labor_force": "B23025e2", "unemployed": "B23025e5"}
 RENT_CELLS = {"renter_hh_total": "B25070e1", "burdened_cells": ("B25070e9", "B25070e10"), "severe_cell": "B25070e10"}
+OWNER_CELLS = {"owner_hh_total": "B25091e1", "burdened_cells": ("B25091e9", "B25091e10")}
 HEALTH_CELLS = {"insurance_universe": "B27010e1", "uninsured_cells": ("B27010e17", "B27010e33")}
 POVERTY_CELLS = {"poverty_universe": "B17001e1", "below_poverty": "B17001e2"}
+# Incomes that stand for the households of the brackets B19001e2 to B19001e17:
+# the middle of each, and a chosen value for the open top bracket.
+BRACKET_INCOMES = (
+    5000, 12500, 17500, 22500, 27500, 32500, 37500, 42500, 47500,
+    55000, 67500, 87500, 112500, 137500, 175000,
+)
+TOP_BRACKET_INCOME = 250000
 COUNTY_COLUMNS = ("STATE", "STATE_FIPS", "COUNTY_FIPS", "COUNTY")
 CENTROID_COLUMNS = ("LATITUDE", "LONGITUDE")
 
