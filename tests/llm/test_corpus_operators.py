@@ -16,7 +16,7 @@ from tractwise.llm.repeated_passages import remove_repeated_passages
 from tractwise.llm.sentencepiece_codec import Codec, decode_ids, encode_texts
 from tractwise.llm.sharding import shuffle_into_shards
 from tractwise.llm.token_counts import TokenCounter, count_tokens
-from tractwise.llm.toxicity import fit, score_toxicity, segments
+from tractwise.llm.toxicity import fit, labelled_sample, score_toxicity, segments
 from tractwise.llm.vector_links import link_vectors
 
 SCHEMA = "doc_id long, text string, n_words string, shard string, score string, __block int"
@@ -189,6 +189,15 @@ def test_toxicity_on_held_out_rows(spark, none):
     assert score_toxicity(none, fit(none.withColumnRenamed("n_words", "toxic").selectExpr("text", "1 toxic"))).count() == 0
 
 
+def test_label_sample_is_bounded_and_sound(spark, docs, none):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10, 40)] + [(41, None), (42, 7), (None, 1)], "doc_id long, toxic int")
+    assert labelled_sample(docs, labels).count() == 30
+    few = labelled_sample(docs, labels, most=12)
+    assert few.columns == ["text", "toxic"] and few.count() == 12
+    assert sorted(few.collect()) == sorted(labelled_sample(docs, labels, most=12).collect())
+    assert labelled_sample(none, labels).count() == 0
+
+
 def test_segments_are_the_best_ones():
     assert segments([0, 2, 9], [2.0, 2.0, 3.0], -1.0) == [(3.0, 0, 2), (3.0, 9, 9)]
     assert segments([], [], -1.0) == []
