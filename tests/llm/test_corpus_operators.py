@@ -106,6 +106,16 @@ def test_byte_strings_that_occur_twice_go(docs, texts, none):
     assert remove_repeated_bytes(none).count() == 0
 
 
+def test_bytes_that_changed_places_stay(spark):
+    # Two made-up texts, equal but for two digits in the middle.
+    rng = random.Random(7)
+    before, behind = ("".join(rng.choices("abcdefghij 0123456789", k=1500)) for _ in range(2))
+    pairs = ["12", "21"]
+    rows = [(i, before + p + behind) for i, p in enumerate(pairs)]
+    found = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept_bytes).decode()) for r in found} == {i: (3000, 2, p) for i, p in enumerate(pairs)}
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts, none):
     sets = {}
     for i, t in texts.items():

@@ -1,9 +1,10 @@
-"""Removal of long byte strings that occur more than once, by prefix doubling.
+"""Removal of long byte strings that occur more than once, by fingerprints.
 
-The rank of a position at length 2n is the pair of its ranks at n, here and n
-bytes further on. Ranks of short strings are named locally; at two lengths all
-positions still in play are sorted and compared across the corpus, and unique
-ones drop out. The first comparison needs one position for many: a string of
+The fingerprint (rank) of a position at length 2n is made from the pair of its
+ranks at n, here and n bytes further on, so equal strings have equal ranks in
+every process and different ones differ but for a chance of 2**-64 per pair. At
+two lengths all positions still in play are sorted and compared across the
+corpus, and unique ones drop out. The first comparison needs one position for many: a string of
 the full length contains the same lowest-ranked shorter string wherever it
 stands, so only those lowest-ranked positions take part.
 """
@@ -40,8 +41,12 @@ def segments(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.n
 
 
 def doubled(ranks: np.ndarray, offset: int) -> np.ndarray:
-    """Ranks of the strings that the string at i and the one ``offset`` further on cover."""
-    return ranks[:-offset] * np.uint64(0xD6E8FEB86659FD93) + ranks[offset:]
+    """Ranks of the strings that the string at i and the one ``offset`` further on cover.
+
+    The shift keeps the sum from being linear: parts that change places change the rank.
+    """
+    pairs = ranks[:-offset] * np.uint64(0xD6E8FEB86659FD93) + ranks[offset:]
+    return pairs ^ (pairs >> np.uint64(32))
 
 
 def ranks_at(data: np.ndarray, length: int) -> np.ndarray:
