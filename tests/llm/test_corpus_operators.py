@@ -193,9 +193,14 @@ def test_toxicity_on_held_out_rows(spark, none):
             w[rng.randrange(len(w))] = rng.choice(["badmarker", "worsemarker"])
         rows.append((i, " ".join(w), int(i % 4 == 0)))
     df = spark.createDataFrame(rows + [(9000, None, 1), (9001, "", 0)], "doc_id int, text string, toxic int")
-    scored = score_toxicity(df, fit(df.where("doc_id < 1000"))).where("doc_id between 1000 and 1499 or doc_id >= 9000").collect()
+    lexicon = fit(df.where("doc_id < 1000"))
+    scored = score_toxicity(df, lexicon).where("doc_id between 1000 and 1499 or doc_id >= 9000").collect()
     assert [(r.text, r.score) for r in scored if r.doc_id < 9000 and (r.score >= 0.5) != bool(r.toxic)] == []
     assert all(0 <= r.score < 0.5 for r in scored if r.doc_id >= 9000)
+    # Stray marker words do not add up in long texts; the same words close together do count.
+    stray = [" ".join(["abc"] * 2000 + ["badmarker"]) for _ in range(40)]
+    assert [lexicon.probability(" ".join(stray[:n])) < 0.5 for n in (10, 20, 40)] == [True] * 3
+    assert lexicon.probability(" ".join([*stray[:10], "badmarker " * 9])) >= 0.5
     assert score_toxicity(none, fit(none.withColumnRenamed("n_words", "toxic").selectExpr("text", "1 toxic"))).count() == 0
 
 

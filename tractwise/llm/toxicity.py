@@ -3,8 +3,9 @@
 Every word has a log-odds score: how much likelier it is in toxic documents than
 in others, with Dirichlet priors from the whole labelled corpus. One linear scan
 finds all disjoint segments of maximal score. By extreme-value theory the best
-segment of a clean text of n words scores about log(n), so the segments' scores
-less log(n) say how surprising they are; labelled documents fix the scale.
+segment of a clean text of n words scores about log(n), so its score less log(n)
+says how surprising the text is; labelled documents fix the scale. Stray words of
+a long text are segments of their own and do not add up.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from tractwise.llm.word_cache import WordCache
 from tractwise.session import checkpoint
 
 WORD = re.compile(r"[^\W\d_]+")
-#: The sum that a text without any suspicious word stands for.
+#: The score that stands for a text without any suspicious word.
 NOTHING = -5.0
 #: Labelled documents that a lexicon is learned from.
 SAMPLE = 20_000
@@ -79,17 +80,22 @@ class Lexicon:
     def __reduce__(self):
         return Lexicon, (self.scores, self.other, self.middle, self.scale)
 
-    def passages(self, text: str) -> tuple[list[tuple[float, int, int]], int]:
+    def suspicious(self, text: str) -> tuple[list[int], list[float], int]:
+        """Places and scores of the lexicon's words in a text, and the number of all words."""
         words = words_in(text)
         self.known.learn([words])
         got = list(map(self.known.__getitem__, words))
         places = [i for i, s in enumerate(got) if s is not None] if any(got) else []
-        return segments(places, [got[i] for i in places], self.other), len(words)
+        return places, [got[i] for i in places], len(words)
+
+    def passages(self, text: str) -> tuple[list[tuple[float, int, int]], int]:
+        places, scores, n = self.suspicious(text)
+        return segments(places, scores, self.other), n
 
     def surprise(self, text: str) -> float:
-        """What all passages score beyond the best that chance gives a text of this length."""
+        """What the best passage scores beyond the best that chance gives a text of this length."""
         found, n = self.passages(text)
-        return (sum(s for s, _, _ in found) if found else NOTHING) - math.log(n + 2)
+        return max((s for s, _, _ in found), default=NOTHING) - math.log(n + 2)
 
     def probability(self, text: str) -> float:
         x = (self.surprise(text) - self.middle) / self.scale
@@ -149,9 +155,25 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", prior: fl
     scored = counts.where("w <> ''").withColumn("s", odds(F.col("n1"), total.n1) - odds(F.col("n0"), total.n0))
     scored = scored.withColumn("z", F.col("s") / F.sqrt(1 / (F.col("n1") + prior * share) + 1 / (F.col("n0") + prior * share)))
     surest = scored.where((F.col("z") >= least_z) & (F.col("s") >= 2)).orderBy(F.desc("z"), "w").limit(most)
-    lexicon = Lexicon({r.w: r.s for r in surest.select("w", "s").collect()}, -0.25)
+    scores = {r.w: r.s for r in surest.select("w", "s").collect()}
     counts.unpersist()
-    return calibrated(lexicon, rows)
+    return calibrated(Lexicon(scores, score_of_others(Lexicon(scores, -1.0), rows)), rows)
+
+
+def score_of_others(lexicon: Lexicon, rows: DataFrame) -> float:
+    """The log-odds of a word outside the lexicon, which is a little rarer in toxic texts.
+
+    With it, suspicious words as dense as in toxic texts form one passage, and stray ones do not.
+    """
+
+    @pandas_udf("struct<known: long, words: long>")
+    def sizes(texts: pd.Series) -> pd.DataFrame:
+        found = [lexicon.suspicious(t) for t in texts]
+        return pd.DataFrame({"known": [len(places) for places, _, _ in found], "words": [n for _, _, n in found]}, dtype="int64")
+
+    table = rows.select(sizes("t").alias("s"), "y").groupBy("y").agg(F.sum("s.known").alias("known"), F.sum("s.words").alias("words")).collect()
+    others = {r.y: (r.words - r.known + 1) / (r.words + 2) for r in table}
+    return min(math.log(others[1] / others[0]), -0.001)
 
 
 def calibrated(lexicon: Lexicon, rows: DataFrame) -> Lexicon:
