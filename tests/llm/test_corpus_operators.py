@@ -17,7 +17,7 @@ from tractwise.llm.sentencepiece_codec import Codec, decode_ids, encode_texts
 from tractwise.llm.sharding import shuffle_into_shards
 from tractwise.llm.token_counts import TokenCounter, count_tokens
 from tractwise.llm.toxicity import fit, labelled_sample, score_toxicity, segments
-from tractwise.llm.vector_links import link_vectors
+from tractwise.llm.vector_links import in_parts, link_vectors
 
 SCHEMA = "doc_id long, text string, n_words string, shard string, score string, __block int"
 
@@ -218,6 +218,18 @@ def test_segments_are_the_best_ones():
     assert segments([], [], -1.0) == []
 
 
+def test_full_cells_are_dealt_out_in_bounded_parts(spark):
+    visits = spark.range(3000).selectExpr("id % 2 cell", "id", "id < 1000 home")
+    parts = in_parts(visits, chunk=100, guests=200).collect()
+    sizes = collections.Counter((r.cell, r.chunk, r.block, r.home) for r in parts)
+    assert max(n for k, n in sizes.items() if k[3]) < 200 and max(n for k, n in sizes.items() if not k[3]) < 400
+    places = collections.defaultdict(lambda: (set(), set()))
+    for r in parts:
+        places[r.cell, r.id][r.home].add((r.chunk, r.block))
+    met = lambda a, b: len(places[a % 2, a][False] & places[b % 2, b][True])
+    assert all(met(a, b) == 1 for a in range(0, 3000, 37) for b in range(a % 2, 1000, 14))
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 8))
@@ -225,7 +237,7 @@ def test_vector_links_equal_all_pairs(spark):
     points[7] = points[3]
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
     odd = [(900, None), (901, [0.0] * 8), (902, [1.0] * 7 + [None]), (903, [float("nan")] * 8), (904, [1.0])]
-    found = {r.vec_id: r for r in link_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), per_cell=20).collect()}
+    found = {r.vec_id: r for r in link_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), per_cell=20, chunk=5, guests=30).collect()}
     units = points / np.linalg.norm(points, axis=1)[:, None]
     close = units @ units.T >= 0.95
     group = np.arange(400)

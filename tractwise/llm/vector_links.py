@@ -20,8 +20,9 @@ from tractwise.session import checkpoint
 
 #: Vectors that the codebooks are fitted on; they decide speed, not results.
 SAMPLE = 20_000
-#: Residents that one task holds of a cell; fuller cells are split.
+#: Residents, and visitors, that one task holds of a cell; fuller cells are split.
 CHUNK = 2048
+GUESTS = 8192
 
 
 def codebook(points: np.ndarray, size: int, rounds: int = 8) -> np.ndarray:
@@ -66,7 +67,23 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[moved], ids[label[moved]]
 
 
-def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = 0.95, per_cell: int = 200) -> DataFrame:
+def in_parts(visits: DataFrame, chunk: int, guests: int) -> DataFrame:
+    """Every cell's visits dealt out so that each visitor meets each resident in one (cell, chunk, block).
+
+    A chunk holds about ``chunk`` residents and a block about ``guests`` visitors, however full
+    the cell is. Residents visit their own cell too.
+    """
+    parts = lambda n, most: F.ceil(n / most).cast("int")
+    full = visits.groupBy("cell").agg(parts(F.count_if("home"), chunk).alias("chunks"), parts(F.count("*"), guests).alias("blocks"))
+    spread = visits.join(full.where("chunks > 0"), "cell")
+    part = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    residents = spread.where("home").withColumn("chunk", part("chunks", 1)).withColumn("block", each("blocks"))
+    visitors = spread.withColumn("home", F.lit(False)).withColumn("chunk", each("chunks")).withColumn("block", part("blocks", 2))
+    return residents.unionByName(visitors).drop("chunks", "blocks")
+
+
+def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = 0.95, per_cell: int = 200, chunk: int = CHUNK, guests: int = GUESTS) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row.
 
     Two vectors link at a cosine of ``least`` or more. Null or zero vectors, those
@@ -121,11 +138,7 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
             )
 
     visits = checkpoint(distinct.select("v", "id", "copies").mapInArrow(visit, "cell long, id long, copies long, v binary, home boolean"))
-    chunks = visits.where("home").groupBy("cell").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-    spread = visits.join(chunks, "cell")
-    own = F.array(F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
-    residents = spread.where("home").withColumn("chunk", F.explode(own))
-    guests = spread.withColumn("home", F.lit(False)).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    met = in_parts(visits, chunk, guests).groupBy("cell", "chunk", "block")
 
     def meet(table: pa.Table) -> pa.Table:
         home = table["home"].to_numpy(zero_copy_only=False)
@@ -143,8 +156,7 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
             out.append((x, np.zeros(len(x), np.int64), y))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*out)], names=["id", "n", "other"])
 
-    met = residents.unionByName(guests).groupBy("cell", "chunk").applyInArrow(meet, "id long, n long, other long")
-    met = checkpoint(met.where("n > 0 or id <> other"))
+    met = checkpoint(met.applyInArrow(meet, "id long, n long, other long").where("n > 0 or id <> other"))
     counts = met.groupBy("id").agg(F.sum("n").alias("n"))
     groups = components(met.select(F.col("id").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "id")
     found = distinct.join(counts, "id", "left").join(groups, "id", "left").select(
