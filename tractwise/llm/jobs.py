@@ -6,10 +6,13 @@ Tokenizer files are read from the folder in the environment variable TOKENIZER_D
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.llm.frames import read_table
+from tractwise.llm.importance import resample
 from tractwise.llm.ngram_join import near_duplicates
 from tractwise.llm.packing import pack_documents
 from tractwise.llm.quality import clean_lines
@@ -17,9 +20,12 @@ from tractwise.llm.repeated_bytes import remove_repeated_bytes
 from tractwise.llm.repeated_passages import remove_repeated_passages
 from tractwise.llm.sentencepiece_codec import decode_ids, encode_texts
 from tractwise.llm.sharding import shard_of, shuffle_into_shards
+from tractwise.llm.source_audit import audit_sources
 from tractwise.llm.token_counts import count_tokens
 from tractwise.llm.toxicity import fit, labelled_sample, score_toxicity
 from tractwise.llm.vector_links import link_vectors
+from tractwise.llm.web_archives import read_archives, write_archives
+from tractwise.session import ensure_checkpoint_dir
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +103,29 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding at a cosine of 0.95 or more."""
     return link_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and return what the archives say of each page."""
+    archives = f"{ensure_checkpoint_dir(spark)}/archives-{uuid.uuid4()}"
+    write_archives(read_table(spark, folder, "pages").select("page_id", "url", "html"), archives)
+    read = read_archives(spark, archives, with_data=False).where("last")
+    return read.select(
+        F.col("key").cast("long").alias("page_id"),
+        F.col("size_so_far").alias("payload_bytes"),
+        F.col("digest_so_far").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        (F.col("digest_so_far") == F.col("declared_digest")).alias("intact"),
+    )
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark's texts."""
+    drawn = resample(_texts(spark, folder), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's words differ from those of the others and of its language."""
+    return audit_sources(read_table(spark, folder, "documents").select("lang", "source", "text"))
