@@ -7,7 +7,7 @@ import pytest
 
 from table_compare import canonical, duckdb_over
 from tractwise import jobs
-from tractwise.plans import checks, households, marts, reports, staging
+from tractwise.plans import checks, cleaning, households, marts, neighbourhoods, reliability, reports, staging
 
 CASES = {
     "stg_income_brackets": (jobs.stg_income_brackets, staging.STG_INCOME_BRACKETS_DUCKDB),
@@ -15,6 +15,9 @@ CASES = {
     "stg_health_geo": (jobs.stg_health_geo, staging.STG_HEALTH_GEO_DUCKDB),
     "mart_block_group_fact": (jobs.mart_block_group_fact, marts.MART_BLOCK_GROUP_FACT_DUCKDB),
     "mart_national_summary": (jobs.mart_national_summary, marts.MART_NATIONAL_SUMMARY_DUCKDB),
+    "clean_fact_build": (jobs.clean_fact_build, cleaning.CLEAN_FACT_DUCKDB),
+    "neighbourhood_scores": (jobs.neighbourhood_scores, neighbourhoods.NEIGHBOURHOOD_SCORES_DUCKDB),
+    "risk_reliability": (jobs.risk_reliability, reliability.RISK_RELIABILITY_DUCKDB),
     "full_refresh_run": (jobs.full_refresh_run, marts.MART_NATIONAL_SUMMARY_DUCKDB),
     "replace_vintage": (jobs.replace_vintage, marts.MART_BLOCK_GROUP_FACT_DUCKDB),
     "export_fact": (jobs.export_fact, marts.MART_BLOCK_GROUP_FACT_DUCKDB),

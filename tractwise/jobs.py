@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import checks, households, marts, modeling, reports, staging
+from .plans import checks, cleaning, households, marts, modeling, neighbourhoods, reliability, reports, staging
 from .plans.refresh import full_refresh, replace_vintage as replace_one_vintage
 from .sources import (
     SourceTables,
@@ -30,6 +30,8 @@ from .spec import DEFAULT_SPEC, MARTS_DB, SOURCE_TABLES, STAGING_DB, SUBJECTS, T
 
 SUBJECT_TABLES = tuple(subject_table(s, y) for s in SUBJECTS for y in YEARS)
 
+FACT_SUBJECTS = ("b19", "b23", "b25", "b27")
+
 
 def raw_tables(spark: SparkSession, source_dir: str) -> SourceTables:
     """The raw tables of a folder (``<folder>/<table>.parquet``)."""
@@ -150,6 +152,13 @@ def mart_block_group_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.write_fact(marts.build_fact(spark, DEFAULT_SPEC, STAGING_DB), MARTS_DB)
 
 
+def clean_fact_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact from cleaned sources, one row per block group and year; source rows
+    that can't be resolved go to a quarantine table."""
+    tables = cleaning.clean_tables(raw_tables(spark, source_dir), FACT_SUBJECTS)
+    return cleaning.write_clean_fact(cleaning.clean_fact(tables))
+
+
 def mart_national_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the fact table, then the tier-by-year summary built from it."""
     fact = mart_block_group_fact(spark, source_dir)
@@ -193,6 +202,16 @@ def income_gini(spark: SparkSession, source_dir: str, top_income: float = TOP_BR
     return households.income_gini(raw_tables(spark, source_dir), top_income=top_income)
 
 
+def neighbourhood_scores(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
+    """Each block group's score beside that of the k block groups nearest to it."""
+    return neighbourhoods.neighbourhood_scores(_fact(spark, source_dir), k)
+
+
+def risk_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Margins of error of every fact row's rates and score, and whether its label is certain."""
+    return reliability.risk_reliability(raw_tables(spark, source_dir))
+
+
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot, check, stage and write both marts; the summary of the run."""
     return full_refresh(raw_tables(spark, source_dir), DEFAULT_SPEC)

@@ -60,15 +60,22 @@ def income_brackets_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC)
     )
 
 
+def _more(columns: Mapping[str, str] | None) -> str:
+    """Further select items, as SQL over a source row's cells."""
+    return "".join(f", {expr} AS {q(name)}" for name, expr in (columns or {}).items())
+
+
 def labor_housing_sql(
-    sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC, more_housing: Mapping[str, str] | None = None
+    sources: SourceTables,
+    spec: CensusSpec = DEFAULT_SPEC,
+    more_housing: Mapping[str, str] | None = None,
+    more_labor: Mapping[str, str] | None = None,
 ) -> str:
     """Employment rows with a population 16+ above 0, each paired with every
-    housing row of the same block group and year. ``more_housing`` names further
-    columns, as SQL over the cells of the same housing row."""
-    more = dict(more_housing or {})
+    housing row of the same block group and year. ``more_housing`` and ``more_labor``
+    name further columns, as SQL over the cells of the same source row."""
     pop, lf, unemp = (q(LABOR_CELLS[k]) for k in ("pop_16_and_over", "labor_force", "unemployed"))
-    labor_select = f"{q(KEY)} AS {q(OUT_KEY)}, {pop} AS pop_16_and_over, {lf} AS labor_force, {unemp} AS unemployed"
+    labor_select = f"{q(KEY)} AS {q(OUT_KEY)}, {pop} AS pop_16_and_over, {lf} AS labor_force, {unemp} AS unemployed" + _more(more_labor)
     labor = stack_vintages_sql(
         {y: (labor_select, sources.relation(subject_table("b23", y)), f"{pop} > 0") for y in spec.years}
     )
@@ -77,7 +84,7 @@ def labor_housing_sql(
         f"{q(KEY)} AS {q(OUT_KEY)}, {renters} AS renter_hh_total,"
         f" {null_safe_sum(RENT_CELLS['burdened_cells'])} AS rent_burdened_30_plus,"
         f" {null_safe_sum([RENT_CELLS['severe_cell']])} AS rent_severely_burdened"
-        + "".join(f", {expr} AS {q(name)}" for name, expr in more.items())
+        + _more(more_housing)
     )
     housing = stack_vintages_sql(
         {y: (housing_select, sources.relation(subject_table("b25", y)), None) for y in spec.years}
@@ -85,7 +92,7 @@ def labor_housing_sql(
     return f"""SELECT l.{q(OUT_KEY)}, l.{q(YEAR)}, l.pop_16_and_over, l.labor_force, l.unemployed,
   CAST({rate_pct('l.unemployed', 'l.labor_force')} AS DOUBLE) AS unemployment_rate_pct,
   h.renter_hh_total, h.rent_burdened_30_plus, h.rent_severely_burdened,
-  CAST({rate_pct('h.rent_burdened_30_plus', 'h.renter_hh_total')} AS DOUBLE) AS rent_burden_rate_pct{"".join(f", h.{q(name)}" for name in more)}
+  CAST({rate_pct('h.rent_burdened_30_plus', 'h.renter_hh_total')} AS DOUBLE) AS rent_burden_rate_pct{"".join(f", h.{q(c)}" for c in more_housing or ())}{"".join(f", l.{q(c)}" for c in more_labor or ())}
 FROM (
 {labor}
 ) l
@@ -95,12 +102,13 @@ JOIN (
 ON l.{q(OUT_KEY)} = h.{q(OUT_KEY)} AND l.{q(YEAR)} = h.{q(YEAR)}"""
 
 
-def health_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) -> str:
-    """Stacked insurance rows with a universe above 0, before any lookup."""
+def health_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC, more: Mapping[str, str] | None = None) -> str:
+    """Stacked insurance rows with a universe above 0, before any lookup; ``more``
+    names further columns, as SQL over the cells of the same row."""
     universe = q(HEALTH_CELLS["insurance_universe"])
     select = (
         f"{q(KEY)} AS {q(OUT_KEY)}, {universe} AS insurance_universe,"
-        f" {null_safe_sum(HEALTH_CELLS['uninsured_cells'])} AS uninsured_working_age"
+        f" {null_safe_sum(HEALTH_CELLS['uninsured_cells'])} AS uninsured_working_age" + _more(more)
     )
     return stack_vintages_sql(
         {y: (select, sources.relation(subject_table("b27", y)), f"{universe} > 0") for y in spec.years}
@@ -117,7 +125,9 @@ def centroids_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) -> str
     return per_year_sql(select, sources.relation(CENTROID_TABLE), spec.years)
 
 
-def health_geo_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC, broadcast_counties: bool | None = None) -> str:
+def health_geo_sql(
+    sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC, broadcast_counties: bool | None = None, more: Mapping[str, str] | None = None
+) -> str:
     """Insurance rows matched to every county row whose padded state code and
     stored county code equal the key's first 5 characters, and to the
     centroid of the same block group (one geography serves every year).
@@ -132,9 +142,9 @@ def health_geo_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC, broad
     hint = "/*+ BROADCAST(c) */ " if broadcast_counties else ""
     return f"""SELECT {hint}b.{q(OUT_KEY)}, b.{q(YEAR)}, b.insurance_universe, b.uninsured_working_age,
   CAST({rate_pct('b.uninsured_working_age', 'b.insurance_universe')} AS DOUBLE) AS uninsured_rate_pct,
-  c.state, c.county, g.latitude, g.longitude
+  c.state, c.county, g.latitude, g.longitude{"".join(f", b.{q(c)}" for c in more or ())}
 FROM (
-{health_sql(sources, spec)}
+{health_sql(sources, spec, more)}
 ) b
 JOIN ({counties_sql(sources)}) c
   ON substring(b.{q(OUT_KEY)}, 1, 5) = c.county_key
