@@ -9,13 +9,18 @@ so Spark scans just the columns and rows the result needs.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import checks, cleaning, households, marts, modeling, neighbourhoods, reliability, reports, staging
-from .plans.refresh import full_refresh, replace_vintage as replace_one_vintage
+from .plans.refresh import FACT_SOURCES, full_refresh, refresh_summary, replace_vintage as replace_one_vintage
 from .sources import (
     SourceTables,
     column_inventory as list_columns,
+    current_table,
+    delivery_mark,
     export_table,
     materialize_table,
     required_column_check as check_columns,
@@ -30,6 +35,7 @@ from .spec import DEFAULT_SPEC, MARTS_DB, SOURCE_TABLES, STAGING_DB, SUBJECTS, T
 
 SUBJECT_TABLES = tuple(subject_table(s, y) for s in SUBJECTS for y in YEARS)
 
+SMOTE_NEIGHBOURS = 5
 FACT_SUBJECTS = ("b19", "b23", "b25", "b27")
 
 
@@ -38,20 +44,34 @@ def raw_tables(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables.parquet_folder(spark, source_dir)
 
 
-def _views(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Publish the staging views over a folder; returns them by name."""
-    return staging.publish_staging(raw_tables(spark, source_dir), DEFAULT_SPEC, STAGING_DB)
+def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact as a lazy plan over the raw tables."""
+    return spark.sql(marts.scored_fact_sql(marts.staging_queries(raw_tables(spark, source_dir))))
+
 
+def _current(spark: SparkSession, source_dir: str, table: str) -> bool:
+    """Whether a mart was built from the folder's files as they are now."""
+    if not table_exists(spark, MARTS_DB, table):
+        return False
+    return current_table(spark, MARTS_DB, table, delivery_mark(raw_tables(spark, source_dir), FACT_SOURCES))
 
-def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact as a lazy plan over freshly published staging views."""
-    _views(spark, source_dir)
-    return marts.build_fact(spark, DEFAULT_SPEC, STAGING_DB)
+
+def _known_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact: read from its table where that is current, else as a lazy plan. Writes nothing."""
+    return marts.read_fact(spark) if _current(spark, source_dir, marts.FACT_TABLE) else _fact(spark, source_dir)
 
 
 def _summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The tier-by-year summary as a lazy plan over the raw tables."""
-    return marts.national_summary(_fact(spark, source_dir))
+    """The tier-by-year summary, in the same way."""
+    if _current(spark, source_dir, marts.SUMMARY_TABLE):
+        return marts.read_summary(spark)
+    return marts.national_summary(_known_fact(spark, source_dir))
+
+
+def _staged(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The staging relations by name, without publishing views."""
+    names = (staging.INCOME_VIEW, staging.LABOR_HOUSING_VIEW, staging.HEALTH_GEO_VIEW)
+    return {n: spark.sql(f"SELECT * FROM {sql}") for n, sql in zip(names, marts.staging_queries(raw_tables(spark, source_dir)))}
 
 
 # Ingest and catalog ---------------------------------------------------------
@@ -67,9 +87,13 @@ def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, source_dir: str, pattern: str | None = None) -> DataFrame:
-    """Tables of the staging and marts namespaces after a snapshot and a mart build."""
-    snapshot_sources(spark, source_dir).collect()
-    mart_national_summary(spark, source_dir)
+    """Tables of the staging and marts namespaces. Copies and marts that are missing are
+    built first; those that exist are left alone."""
+    missing = [t for t in SOURCE_TABLES if not table_exists(spark, STAGING_DB, t)]
+    if missing:
+        snapshot_tables(raw_tables(spark, source_dir), missing, STAGING_DB)
+    if not table_exists(spark, MARTS_DB, marts.SUMMARY_TABLE) or not table_exists(spark, MARTS_DB, marts.FACT_TABLE):
+        mart_national_summary(spark, source_dir)
     return list_tables(spark, pattern)
 
 
@@ -114,32 +138,32 @@ def stg_health_geo(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def income_tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged block groups per income tier and year, repeats included."""
-    return checks.income_tier_distribution(stg_income_brackets(spark, source_dir))
+    return checks.income_tier_distribution(_staged(spark, source_dir)[staging.INCOME_VIEW])
 
 
 def null_median_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged income rows whose median household income is missing."""
-    return checks.null_median_count(stg_income_brackets(spark, source_dir))
+    return checks.null_median_count(_staged(spark, source_dir)[staging.INCOME_VIEW])
 
 
 def labor_housing_rate_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, exact unweighted means of the unemployment and rent burden rates."""
-    return checks.labor_housing_rate_means(stg_labor_housing(spark, source_dir))
+    return checks.labor_housing_rate_means(_staged(spark, source_dir)[staging.LABOR_HOUSING_VIEW])
 
 
 def health_rate_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, the exact unweighted mean uninsured rate of geo-matched rows."""
-    return checks.health_rate_means(stg_health_geo(spark, source_dir))
+    return checks.health_rate_means(_staged(spark, source_dir)[staging.HEALTH_GEO_VIEW])
 
 
 def state_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct states covered by the staged health and geography rows."""
-    return checks.state_coverage(stg_health_geo(spark, source_dir))
+    return checks.state_coverage(_staged(spark, source_dir)[staging.HEALTH_GEO_VIEW])
 
 
 def custom_income_tiers(spark: SparkSession, source_dir: str, cuts=DEFAULT_SPEC.tier_cuts, labels=DEFAULT_SPEC.tier_labels) -> DataFrame:
     """Staged rows re-banded with chosen cut points and labels."""
-    return reports.custom_income_tiers(stg_income_brackets(spark, source_dir), cuts, labels)
+    return reports.custom_income_tiers(_staged(spark, source_dir)[staging.INCOME_VIEW], cuts, labels)
 
 
 # Marts ----------------------------------------------------------------------
@@ -149,7 +173,7 @@ def mart_block_group_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     src = raw_tables(spark, source_dir)
     check_columns(src, DEFAULT_SPEC.required_columns(), strict=True)
     staging.publish_staging(src, DEFAULT_SPEC, STAGING_DB)
-    return marts.write_fact(marts.build_fact(spark, DEFAULT_SPEC, STAGING_DB), MARTS_DB)
+    return marts.write_fact(marts.build_fact(spark, DEFAULT_SPEC, STAGING_DB), MARTS_DB, delivery_mark(src, FACT_SOURCES))
 
 
 def clean_fact_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,32 +186,32 @@ def clean_fact_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_national_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the fact table, then the tier-by-year summary built from it."""
     fact = mart_block_group_fact(spark, source_dir)
-    return marts.write_summary(marts.national_summary(fact), MARTS_DB)
+    return marts.write_summary(marts.national_summary(fact), MARTS_DB, delivery_mark(raw_tables(spark, source_dir), FACT_SOURCES))
 
 
 def labor_by_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the labor topic mart: unemployment measures per income tier and year."""
-    return marts.write_topic_mart(_fact(spark, source_dir), "labor", MARTS_DB)
+    return marts.write_topic_mart(_known_fact(spark, source_dir), "labor", MARTS_DB)
 
 
 def housing_by_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the housing topic mart: rent burden measures per income tier and year."""
-    return marts.write_topic_mart(_fact(spark, source_dir), "housing", MARTS_DB)
+    return marts.write_topic_mart(_known_fact(spark, source_dir), "housing", MARTS_DB)
 
 
 def health_by_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the health topic mart: uninsured measures per income tier and year."""
-    return marts.write_topic_mart(_fact(spark, source_dir), "health", MARTS_DB)
+    return marts.write_topic_mart(_known_fact(spark, source_dir), "health", MARTS_DB)
 
 
 def state_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the state mart: the tier-by-year summary split by state."""
-    return materialize_table(marts.state_summary(_fact(spark, source_dir)), MARTS_DB, marts.STATE_SUMMARY_TABLE)
+    return materialize_table(marts.state_summary(_known_fact(spark, source_dir)), MARTS_DB, marts.STATE_SUMMARY_TABLE)
 
 
 def poverty_by_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the poverty mart: poverty measures of the fact per income tier and year."""
-    fact = _fact(spark, source_dir)
+    fact = _known_fact(spark, source_dir)
     poverty = spark.sql(staging.poverty_sql(raw_tables(spark, source_dir), DEFAULT_SPEC))
     return materialize_table(marts.poverty_by_bracket(fact, poverty), MARTS_DB, marts.POVERTY_TABLE)
 
@@ -204,7 +228,7 @@ def income_gini(spark: SparkSession, source_dir: str, top_income: float = TOP_BR
 
 def neighbourhood_scores(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
     """Each block group's score beside that of the k block groups nearest to it."""
-    return neighbourhoods.neighbourhood_scores(_fact(spark, source_dir), k)
+    return neighbourhoods.neighbourhood_scores(_known_fact(spark, source_dir), k)
 
 
 def risk_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,6 +249,12 @@ def replace_vintage(spark: SparkSession, source_dir: str, year: int = 2020) -> D
     return replace_one_vintage(raw_tables(spark, source_dir), year, DEFAULT_SPEC)
 
 
+def summary_refresh(spark: SparkSession, source_dir: str, year: int = 2020) -> DataFrame:
+    """Take in a new delivery of one year: replace it in the fact table and in the
+    summary, reading no other year; the whole summary afterwards."""
+    return refresh_summary(raw_tables(spark, source_dir), year, DEFAULT_SPEC)
+
+
 def export_fact(
     spark: SparkSession,
     source_dir: str,
@@ -249,8 +279,9 @@ def export_fact(
 # Checks and reports ---------------------------------------------------------
 
 def fact_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    """A few rows of the written fact table."""
-    return mart_block_group_fact(spark, source_dir).limit(n)
+    """A few rows of the written fact table, which is built first where it is not current."""
+    current = _current(spark, source_dir, marts.FACT_TABLE)
+    return (marts.read_fact(spark) if current else mart_block_group_fact(spark, source_dir)).limit(n)
 
 
 def relation_preview(
@@ -259,22 +290,16 @@ def relation_preview(
     """A few rows of a source table, staging view or mart; a year selects rows of views and marts."""
     if relation in SOURCE_TABLES:
         return raw_tables(spark, source_dir).read(relation).limit(n)
-    builders = {
-        staging.INCOME_VIEW: stg_income_brackets,
-        staging.LABOR_HOUSING_VIEW: stg_labor_housing,
-        staging.HEALTH_GEO_VIEW: stg_health_geo,
-        marts.FACT_TABLE: _fact,
-        marts.SUMMARY_TABLE: _summary,
-    }
-    if relation not in builders:
-        raise ValueError(f"no relation {relation!r}; choose one of {sorted([*SOURCE_TABLES, *builders])}")
-    rows = builders[relation](spark, source_dir)
+    views, built = _staged(spark, source_dir), {marts.FACT_TABLE: _known_fact, marts.SUMMARY_TABLE: _summary}
+    if relation not in views and relation not in built:
+        raise ValueError(f"no relation {relation!r}; choose one of {sorted([*SOURCE_TABLES, *views, *built])}")
+    rows = views[relation] if relation in views else built[relation](spark, source_dir)
     return (rows if year is None else rows.where(rows[YEAR] == year)).limit(n)
 
 
 def quality_report(spark: SparkSession, source_dir: str, least_rows: int = 1) -> DataFrame:
     """Pass or fail of every check of a load and build, with the number found."""
-    views, fact = _views(spark, source_dir), marts.build_fact(spark, DEFAULT_SPEC, STAGING_DB)
+    views, fact = _staged(spark, source_dir), _known_fact(spark, source_dir)
     income, health = views[staging.INCOME_VIEW], views[staging.HEALTH_GEO_VIEW]
     return checks.quality_report(
         raw_tables(spark, source_dir), income, health, fact, marts.national_summary(fact), DEFAULT_SPEC, least_rows
@@ -283,20 +308,17 @@ def quality_report(spark: SparkSession, source_dir: str, least_rows: int = 1) ->
 
 def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows per risk label and year."""
-    return checks.risk_distribution(_fact(spark, source_dir))
+    return checks.risk_distribution(_known_fact(spark, source_dir))
 
 
 def relation_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the three staging views and the fact."""
-    views = _views(spark, source_dir)
-    return checks.relation_row_counts({**views, marts.FACT_TABLE: marts.build_fact(spark, DEFAULT_SPEC, STAGING_DB)})
+    return checks.relation_row_counts({**_staged(spark, source_dir), marts.FACT_TABLE: _known_fact(spark, source_dir)})
 
 
 def row_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per year at each step from the raw income table to the fact."""
-    src = raw_tables(spark, source_dir)
-    staging.publish_staging(src, DEFAULT_SPEC, STAGING_DB)
-    return checks.row_funnel(src, DEFAULT_SPEC, STAGING_DB)
+    return checks.row_funnel(raw_tables(spark, source_dir), DEFAULT_SPEC)
 
 
 def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -316,7 +338,7 @@ def geography_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def custom_weight_scores(spark: SparkSession, source_dir: str, terms=DEFAULT_SPEC.score_terms, threshold=DEFAULT_SPEC.risk_threshold) -> DataFrame:
     """Every fact row re-scored with chosen maxima, weights and threshold."""
-    return reports.custom_weight_scores(_fact(spark, source_dir), terms, threshold)
+    return reports.custom_weight_scores(_known_fact(spark, source_dir), terms, threshold)
 
 
 def year_comparison(spark: SparkSession, source_dir: str, years=YEARS) -> DataFrame:
@@ -331,7 +353,7 @@ def tier_disparity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def high_risk_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and high-risk rows per year, and the change in high-risk count."""
-    return reports.high_risk_growth(_fact(spark, source_dir))
+    return reports.high_risk_growth(_known_fact(spark, source_dir))
 
 
 def baseline_table(spark: SparkSession, source_dir: str, year: int = 2019) -> DataFrame:
@@ -341,12 +363,12 @@ def baseline_table(spark: SparkSession, source_dir: str, year: int = 2019) -> Da
 
 def coverage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, distinct states, years covered and the overall high-risk share of the fact."""
-    return reports.coverage_summary(_fact(spark, source_dir))
+    return reports.coverage_summary(_known_fact(spark, source_dir))
 
 
 def risk_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Block groups counted by their risk label in 2019 against 2020."""
-    return reports.risk_transitions(_fact(spark, source_dir), YEARS)
+    return reports.risk_transitions(_known_fact(spark, source_dir), YEARS)
 
 
 def summary_display(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -358,18 +380,18 @@ def summary_display(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _feature_split(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
     """Feature rows with their train/test side, saved once for reuse."""
-    features = modeling.risk_features(_fact(spark, source_dir))
+    features = modeling.risk_features(_known_fact(spark, source_dir))
     return checkpoint(modeling.stratified_split(features, 0.2, seed))
 
 
 def risk_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classifier features and the 0/1 label of every fact row."""
-    return modeling.risk_features(_fact(spark, source_dir))
+    return modeling.risk_features(_known_fact(spark, source_dir))
 
 
 def stratified_split(spark: SparkSession, source_dir: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Train/test side of every feature row, stratified, block groups kept whole."""
-    features = modeling.risk_features(_fact(spark, source_dir))
+    features = modeling.risk_features(_known_fact(spark, source_dir))
     return modeling.stratified_split(features, test_fraction, seed).select("census_block_group", "acs_year", "label", "split")
 
 
@@ -385,34 +407,36 @@ def random_forest_cv(spark: SparkSession, source_dir: str, folds: int = 5, seed:
     return modeling.random_forest_cv(train, folds, 5, seed)
 
 
-def holdout_evaluation(spark: SparkSession, source_dir: str, seed: int = 42, model_path: str | None = None) -> DataFrame:
-    """The forest fitted on the oversampled training side, measured on the test side.
+def risk_model(spark: SparkSession, source_dir: str, split: DataFrame, seed: int = 42) -> PipelineModel:
+    """The forest fitted on the oversampled training side of ``split``.
 
-    The fitted model is saved (replacing an earlier one) to ``model_path``,
-    by default a ``models`` folder beside the marts.
+    It is trained once per delivery and settings and kept in a ``models`` folder beside
+    the marts, so evaluation, scoring and attribution use the same one.
     """
+    ensure_namespaces(spark, [MARTS_DB])
+    settings = delivery_mark(raw_tables(spark, source_dir), FACT_SOURCES), seed, SMOTE_NEIGHBOURS, modeling.FEATURES
+    name = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+    path = f"{namespace_location(spark, MARTS_DB)}/models/risk_forest-{name}"
+    return modeling.saved_model(spark, path, lambda: modeling.train_holdout_model(split, SMOTE_NEIGHBOURS, seed))
+
+
+def holdout_evaluation(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """The risk model measured on the test side."""
     split = _feature_split(spark, source_dir, seed)
-    model = modeling.train_holdout_model(split, 5, seed)
-    if model_path is None:
-        ensure_namespaces(spark, [MARTS_DB])
-        model_path = f"{namespace_location(spark, MARTS_DB)}/models/risk_forest"
-    model.write().overwrite().save(model_path)
-    return modeling.holdout_evaluation(split, model)
+    return modeling.holdout_evaluation(split, risk_model(spark, source_dir, split, seed))
 
 
 def risk_scoring(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
     """High-risk probability and predicted label of every fact row."""
     split = _feature_split(spark, source_dir, seed)
-    model = modeling.train_holdout_model(split, 5, seed)
-    return modeling.risk_scoring(split.drop("split"), model)
+    return modeling.risk_scoring(split.drop("split"), risk_model(spark, source_dir, split, seed))
 
 
 def feature_attribution(spark: SparkSession, source_dir: str, background_size: int = 100, seed: int = 42) -> DataFrame:
     """Shapley contribution of each feature to each test row's probability."""
     split = _feature_split(spark, source_dir, seed)
-    model = modeling.train_holdout_model(split, 5, seed)
     background = modeling.background_sample(split.where("split = 'train'"), background_size, seed)
-    return modeling.feature_attribution(model, split.where("split = 'test'"), background)
+    return modeling.feature_attribution(risk_model(spark, source_dir, split, seed), split.where("split = 'test'"), background)
 
 
 # DuckDB statements of the metadata jobs with their default arguments, used

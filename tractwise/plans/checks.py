@@ -26,7 +26,7 @@ from ..spec import (
     CensusSpec,
     subject_table,
 )
-from .marts import MART_BLOCK_GROUP_FACT_DUCKDB, joined_sql, staging_relations
+from .marts import MART_BLOCK_GROUP_FACT_DUCKDB, joined_sql, staging_queries
 from .staging import (
     STG_HEALTH_GEO_DUCKDB,
     STG_INCOME_BRACKETS_DUCKDB,
@@ -178,22 +178,19 @@ def quality_report(
 FUNNEL_STAGES = ("income_raw", "income_staged", "labor_housing_staged", "health_geo_staged", "joined", "fact")
 
 
-def row_funnel(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC, namespace: str = "staging") -> DataFrame:
-    """Rows per year at each step from the raw income table to the fact.
-
-    Reads the published staging views of ``namespace``.
-    """
+def row_funnel(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) -> DataFrame:
+    """Rows per year at each step from the raw income table to the fact."""
     spark = sources.spark
-    income, labor, health = staging_relations(namespace)
+    income, labor, health = staging_queries(sources, spec)
     raw = [
         sources.read(subject_table("b19", y)).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(int(y)).alias(YEAR), F.lit("income_raw").alias("stage"), "rows")
         for y in spec.years
     ]
     per_year = {
-        "income_staged": spark.table(income),
-        "labor_housing_staged": spark.table(labor),
-        "health_geo_staged": spark.table(health),
+        "income_staged": spark.sql(f"SELECT * FROM {income}"),
+        "labor_housing_staged": spark.sql(f"SELECT * FROM {labor}"),
+        "health_geo_staged": spark.sql(f"SELECT * FROM {health}"),
     }
     staged = [
         df.groupBy(YEAR).agg(F.count(F.lit(1)).alias("rows")).select(YEAR, F.lit(stage).alias("stage"), "rows")

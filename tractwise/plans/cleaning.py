@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import q
 from ..sources import SourceTables, materialize_table
 from ..spec import COUNTY_TABLE, DEFAULT_SPEC, KEY, MARTS_DB, STAGING_DB, SUBJECTS, YEAR, CensusSpec, subject_table
-from .marts import MART_BLOCK_GROUP_FACT_DUCKDB, in_fact_order, scored_fact_sql
-from .staging import health_geo_sql, income_brackets_sql, labor_housing_sql
+from .marts import MART_BLOCK_GROUP_FACT_DUCKDB, in_fact_order, scored_fact_sql, staging_queries
 
 REPEATS_TABLE = "repeated_block_groups"
 UNRESOLVED_TABLE = "unresolved_source_rows"
@@ -123,8 +122,7 @@ def clean_tables(sources: SourceTables, subjects: Sequence[str] = SUBJECTS, spec
 
 def clean_fact(tables: CleanedTables, spec: CensusSpec = DEFAULT_SPEC) -> DataFrame:
     """The fact over cleaned tables, with one row per block group and year."""
-    parts = (income_brackets_sql(tables, spec), labor_housing_sql(tables, spec), health_geo_sql(tables, spec))
-    return tables.spark.sql(scored_fact_sql(tuple(f"({sql})" for sql in parts), spec))
+    return tables.spark.sql(scored_fact_sql(staging_queries(tables, spec), spec))
 
 
 def write_clean_fact(fact: DataFrame, namespace: str = MARTS_DB) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import composite_score, q, risk_label, share_pct
 from ..operators.frames import JOIN_KEYS, group_means, group_totals, label_share
-from ..sources import materialize_table
+from ..sources import SourceTables, materialize_table, read_partitions
 from ..spec import DEFAULT_SPEC, HIGH_RISK, LOW_RISK, MARTS_DB, OUT_KEY, STAGING_DB, YEAR, CensusSpec
 from .staging import (
     HEALTH_GEO_VIEW,
@@ -29,6 +29,9 @@ from .staging import (
     STG_HEALTH_GEO_DUCKDB,
     STG_INCOME_BRACKETS_DUCKDB,
     STG_LABOR_HOUSING_DUCKDB,
+    health_geo_sql,
+    income_brackets_sql,
+    labor_housing_sql,
 )
 
 FACT_TABLE = "mart_block_group_fact"
@@ -63,6 +66,11 @@ def staging_relations(namespace: str = STAGING_DB) -> tuple[str, str, str]:
     return tuple(q(f"{namespace}.{v}") for v in (INCOME_VIEW, LABOR_HOUSING_VIEW, HEALTH_GEO_VIEW))
 
 
+def staging_queries(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) -> tuple[str, str, str]:
+    """The three staging relations as queries over the sources, without published views."""
+    return tuple(f"({build(sources, spec)})" for build in (income_brackets_sql, labor_housing_sql, health_geo_sql))
+
+
 def reliable_rows(spec: CensusSpec = DEFAULT_SPEC) -> str:
     """The fact's row filter on the joined relations."""
     return f"i.median_hh_income IS NOT NULL AND i.hh_total > {int(spec.min_households)}"
@@ -100,13 +108,15 @@ def in_fact_order(df: DataFrame) -> DataFrame:
     return df.select(*[q(c) for c in FACT_COLUMNS])
 
 
-def write_fact(fact: DataFrame, namespace: str = MARTS_DB) -> DataFrame:
+def write_fact(fact: DataFrame, namespace: str = MARTS_DB, made_from: str = "") -> DataFrame:
     """Replace the fact table, partitioned by year, and return it in fact order."""
-    return in_fact_order(materialize_table(fact, namespace, FACT_TABLE, partition_by=[YEAR]))
+    materialize_table(fact, namespace, FACT_TABLE, [YEAR], made_from)
+    return read_fact(fact.sparkSession, namespace)
 
 
 def read_fact(spark: SparkSession, namespace: str = MARTS_DB) -> DataFrame:
-    return in_fact_order(spark.table(f"{q(namespace)}.{q(FACT_TABLE)}"))
+    """The fact table's current rows; later replacements don't change the frame."""
+    return in_fact_order(read_partitions(spark, namespace, FACT_TABLE, YEAR))
 
 
 SUMMARY_COLUMNS = (
@@ -152,8 +162,14 @@ def national_summary(fact: DataFrame) -> DataFrame:
     return tier_year_rollup(fact, summary_measures(), SUMMARY_COLUMNS)
 
 
-def write_summary(summary: DataFrame, namespace: str = MARTS_DB) -> DataFrame:
-    return materialize_table(summary, namespace, SUMMARY_TABLE)
+def write_summary(summary: DataFrame, namespace: str = MARTS_DB, made_from: str = "") -> DataFrame:
+    """Replace the summary table, partitioned by year."""
+    materialize_table(summary, namespace, SUMMARY_TABLE, [YEAR], made_from)
+    return read_summary(summary.sparkSession, namespace)
+
+
+def read_summary(spark: SparkSession, namespace: str = MARTS_DB) -> DataFrame:
+    return read_partitions(spark, namespace, SUMMARY_TABLE, YEAR).select("income_tier", YEAR, *SUMMARY_COLUMNS)
 
 
 STATE_SUMMARY_TABLE = "mart_state_summary"

@@ -3,9 +3,12 @@
 from .catalog import (
     MissingColumnsError,
     column_inventory,
+    current_table,
+    delivery_mark,
     ensure_namespaces,
     materialize_table,
     publish_view,
+    read_partitions,
     replace_partition,
     required_column_check,
     series_prefixes,
@@ -21,11 +24,14 @@ __all__ = [
     "MissingColumnsError",
     "SourceTables",
     "column_inventory",
+    "current_table",
+    "delivery_mark",
     "ensure_namespaces",
     "export_table",
     "materialize_table",
     "publish_view",
     "read_csv_export",
+    "read_partitions",
     "replace_partition",
     "required_column_check",
     "series_prefixes",

@@ -36,14 +36,46 @@ def new_table_path(spark: SparkSession, namespace: str, table: str) -> str:
     return f"{namespace_location(spark, namespace)}/{table}/{uuid.uuid4()}"
 
 
+MADE_FROM = "tractwise.made_from"
+
+
+def delivery_mark(sources, names: Sequence[str]) -> str:
+    """A short text that changes whenever a file of these source tables does.
+
+    Lists names, sizes and times of the files; none is opened.
+    """
+    spark = sources.spark
+    paths = [sources.path(n) for n in names] if sources.folder else [f for n in names for f in sources.read(n).inputFiles()]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(paths)
+    marks = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("mark"))
+    found = marks.agg(F.count("*").alias("n"), F.sum("mark").alias("total")).first()
+    return f"{found['n']}:{found['total']}"
+
+
+def current_table(spark: SparkSession, namespace: str, table: str, made_from: str) -> bool:
+    """Whether a table was last built, as a whole, from the delivery with this mark."""
+    if not table_exists(spark, namespace, table):
+        return False
+    rows = spark.sql(f"SHOW TBLPROPERTIES {q(namespace)}.{q(table)}").collect()
+    return {r[0]: r[1] for r in rows}.get(MADE_FROM) == made_from
+
+
+def _note_origin(spark: SparkSession, namespace: str, table: str, made_from: str) -> None:
+    spark.sql(f"ALTER TABLE {q(namespace)}.{q(table)} SET TBLPROPERTIES ('{MADE_FROM}' = '{made_from}')")
+
+
 def materialize_table(
     df: DataFrame,
     namespace: str,
     table: str,
     partition_by: Sequence[str] = (),
+    made_from: str = "",
 ) -> DataFrame:
     """Replace a table with the rows of ``df`` and return the table.
 
+    ``made_from`` is the mark of the delivery that the rows come from; with it, later
+    jobs can tell whether the table is current.
+
     The namespace is created when missing. Every build writes a new folder and
     then points the table at it. Frames read from an earlier build stay valid: its
     files are left in place until the owner of the warehouse clears them.
@@ -54,27 +86,44 @@ def materialize_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"{q(namespace)}.{q(table)}")
+    _note_origin(spark, namespace, table, made_from)
     return spark.table(f"{q(namespace)}.{q(table)}")
 
 
-def replace_partition(df: DataFrame, namespace: str, table: str, column: str, value) -> None:
+def replace_partition(df: DataFrame, namespace: str, table: str, column: str, value: int) -> None:
     """Replace the rows of one partition value of a partitioned table.
 
     Rows of other partition values stay as they are. The partition is emptied
-    even when ``df`` has no rows. ``df`` holds the table's other columns.
+    even when ``df`` has no rows. ``df`` holds the table's other columns. The rows go to
+    a new folder, and the table is pointed at it once they are complete.
     """
     spark = df.sparkSession
-    view = f"replacement_{table}_{value}"
-    df.createOrReplaceTempView(view)
-    try:
-        columns = [c for c in spark.table(f"{q(namespace)}.{q(table)}").columns if c != column]
-        select = ", ".join(q(c) for c in columns)
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {q(namespace)}.{q(table)} PARTITION ({q(column)} = {int(value)}) "
-            f"SELECT {select} FROM {q(view)}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    name, part = f"{q(namespace)}.{q(table)}", f"PARTITION ({q(column)} = {int(value)})"
+    schema = spark.table(name).schema
+    path = f"{new_table_path(spark, namespace, table)}/{column}={int(value)}"
+    df.select(*[F.col(q(f.name)).cast(f.dataType) for f in schema if f.name != column]).write.parquet(path)
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{path}'")
+    _note_origin(spark, namespace, table, "")
+    spark.catalog.refreshTable(name)
+
+
+def read_partitions(spark: SparkSession, namespace: str, table: str, column: str) -> DataFrame:
+    """A table partitioned by one integer column, as it stands now.
+
+    The frame names the partitions' folders, so it keeps its rows when a partition is
+    replaced later. A filter on the column leaves out whole folders.
+    """
+    name = f"{q(namespace)}.{q(table)}"
+    now = spark.table(name)
+    frames = []
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        value = int(row[0].split("=")[1])
+        about = spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION ({q(column)} = {value})").collect()
+        folder = next(r[1] for r in about if r[0] == "Location")
+        files = spark.read.schema(T.StructType([f for f in now.schema if f.name != column])).parquet(folder)
+        frames.append(files.withColumn(column, F.lit(value).cast(now.schema[column].dataType)).select(*now.columns))
+    return _union_all(frames) if frames else now
 
 
 def publish_view(spark: SparkSession, namespace: str, name: str, sql: str) -> DataFrame:
