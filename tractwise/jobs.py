@@ -14,7 +14,7 @@ import hashlib
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import checks, cleaning, households, marts, modeling, neighbourhoods, reliability, reports, staging
+from .plans import attribution, checks, cleaning, households, marts, modeling, neighbourhoods, reliability, reports, staging
 from .plans.refresh import FACT_SOURCES, full_refresh, refresh_summary, replace_vintage as replace_one_vintage
 from .sources import (
     SourceTables,
@@ -436,7 +436,8 @@ def feature_attribution(spark: SparkSession, source_dir: str, background_size: i
     """Shapley contribution of each feature to each test row's probability."""
     split = _feature_split(spark, source_dir, seed)
     background = modeling.background_sample(split.where("split = 'train'"), background_size, seed)
-    return modeling.feature_attribution(risk_model(spark, source_dir, split, seed), split.where("split = 'test'"), background)
+    model = risk_model(spark, source_dir, split, seed)
+    return attribution.feature_attribution(model, split.where("split = 'test'"), background, modeling.FEATURES)
 
 
 # DuckDB statements of the metadata jobs with their default arguments, used
