@@ -13,6 +13,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,12 @@ class TokenStream:
         return out
 
 
+@lru_cache(maxsize=1)
+def stream_for(path: str, end_id: int) -> TokenStream:
+    """The stream of this worker process; its known words serve one task after the other."""
+    return TokenStream(path, end_id)
+
+
 def difference(sizes: list[int], k: int) -> list[list[int]]:
     """Items split into ``k`` sets of nearly equal sums: largest differencing first.
 
@@ -111,7 +118,7 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        stream = TokenStream(tokenizer, end_id)
+        stream = stream_for(tokenizer, end_id)
         for batch in batches:
             at = 0
             for run in by_size([t or "" for t in batch.column(1).to_pylist()]):
