@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from tractwise.llm import fingerprints
 from tractwise.llm.components import components
 from tractwise.llm.frames import release_shuffles
-from tractwise.llm.recurrence import BLOCK, MESSAGE, answered, by_range, compare, counted, in_blocks, joined, member, messages, runs, texts_of
+from tractwise.llm.recurrence import BLOCK, MESSAGE, by_range, codes_of, count_codes, in_blocks, joined, messages, runs, texts_of
 from tractwise.session import checkpoint
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BINS = 16
 SETS = "doc_id long, n long, set_a long, set_b long, first int, last int, bins array<int>, grams array<long>"
-#: How often an n-gram occurs is counted by its upper 48 bits. This only orders n-grams.
-COUNTED = ~np.uint64(0xFFFF)
+#: Spare bits of the shortened fingerprints by which n-grams are counted. Counts only order
+#: n-grams, so that one in 256 rare ones shares its count with another does no harm.
+SPARE = 8
 
 
 def gram_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,9 +45,10 @@ def gram_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
         owner, gram = doc[whole], fingerprints.windows(words, length)[whole]
         counts = np.bincount(doc, minlength=b - a)
         first = np.cumsum(counts) - counts
-        for i in np.flatnonzero((counts > 0) & (counts < length)):
-            owner = np.append(owner, i)
-            gram = np.append(gram, fingerprints.windows(words[first[i] : first[i] + counts[i]], int(counts[i])) ^ np.uint64(counts[i]))
+        for size in range(1, length):
+            short = np.flatnonzero(counts == size)
+            owner = np.concatenate([owner, short])
+            gram = np.concatenate([gram, fingerprints.windows(words, size)[first[short]] ^ np.uint64(size)])
         order = np.lexsort((gram, owner))
         owner, gram = owner[order], gram[order]
         new = np.ones(len(owner), bool)
@@ -83,18 +85,18 @@ def near_duplicates(
 def described(docs: DataFrame, length: int, percent: int, block_bytes: int) -> DataFrame:
     """Each document's n-grams, rarest first, where any that it has to share is shared."""
     blocked, buckets = in_blocks(docs, "doc_id", "__text", block_bytes)
+    # There are fewer n-grams than bytes.
+    bits = min(64, (buckets * block_bytes).bit_length() + SPARE)
+    counted = ~np.uint64((1 << (64 - bits)) - 1)
 
     def ask(group: tuple, table: pa.Table) -> pa.Table:
         _, grams = gram_sets(texts_of(table, "__text"), length)
-        keys, counts = np.unique(grams & COUNTED, return_counts=True)
+        keys, counts = np.unique(grams & counted, return_counts=True)
         return messages(group[0].as_py(), keys, counts, by_range(keys, buckets))
 
     def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
         owner, grams = gram_sets(texts_of(table, "__text"), length)
-        keys, counts = answered(answers)
-        shared, at = member(grams & COUNTED, keys)
-        seen = np.ones(len(grams), np.int64)
-        seen[shared] = counts[at[shared]]
+        seen = codes_of(answers)[np.unique(grams & counted, return_inverse=True)[1]]
         order = np.lexsort((grams, seen, owner))
         grams, seen = grams[order], seen[order]
         n = np.bincount(owner, minlength=table.num_rows)
@@ -104,7 +106,7 @@ def described(docs: DataFrame, length: int, percent: int, block_bytes: int) -> D
             own, often = grams[end - size : end], seen[end - size : end]
             # The n-grams to meet at: the first ones, less those that no other document has.
             last = size - -(-size * percent // 100) + 1 if size else 0
-            first = int(np.searchsorted(often[:last], 2))
+            first = int(np.searchsorted(often[:last], 1))
             rows["doc_id"].append(doc_id)
             rows["n"].append(size)
             rows["set_a"].append(int(own.sum(dtype=np.uint64).view(np.int64)))
@@ -116,7 +118,7 @@ def described(docs: DataFrame, length: int, percent: int, block_bytes: int) -> D
         kinds = [pa.int64()] * 4 + [pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64())]
         return pa.table([pa.array(rows[c], k) for c, k in zip(rows, kinds)], names=list(rows))
 
-    answers = compare(blocked.groupBy(BLOCK).applyInArrow(ask, MESSAGE), counted)
+    answers = count_codes(blocked.groupBy(BLOCK).applyInArrow(ask, MESSAGE))
     return checkpoint(blocked.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(describe, SETS))
 
 

@@ -116,6 +116,40 @@ def counted(first: np.ndarray, notes: np.ndarray, rows: np.ndarray) -> tuple[np.
     return spread >= 2, spread
 
 
+CODES = "block long, bucket int, codes binary"
+
+
+def count_codes(asked: DataFrame) -> DataFrame:
+    """How often each fingerprint occurs in all blocks, by notes that hold counts.
+
+    The answer to a message is one byte per fingerprint in the order sent: 0 for one that
+    occurs once, else 1 for 2, and so on in steps that grow with the count. It takes a
+    fraction of the fingerprints' own size.
+    """
+
+    def bucket(table: pa.Table) -> pa.Table:
+        keys = [unpack(x.as_py()) for x in table["keys"]]
+        ends = np.cumsum([len(k) for k in keys])
+        keys = np.concatenate(keys)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        notes = np.concatenate([notes_of(x.as_py()) for x in table["notes"]]).astype(np.int64)[order]
+        totals = np.add.reduceat(notes, first)
+        steps = np.where(totals > 1, np.minimum(255, 4 * np.log2(np.maximum(totals, 2)) - 3), 0).astype(np.uint8)
+        codes = np.empty(len(keys), np.uint8)
+        codes[order] = np.repeat(steps, np.diff(first, append=len(keys)))
+        parts = [c.tobytes() for c in np.split(codes, ends[:-1])]
+        return pa.table([table["block"], table["bucket"], pa.array(parts, pa.binary())], names=["block", "bucket", "codes"])
+
+    return asked.groupBy("bucket").applyInArrow(bucket, CODES)
+
+
+def codes_of(answers: pa.Table) -> np.ndarray:
+    """The codes of a block's ascending fingerprints, if buckets hold ranges of them."""
+    return np.frombuffer(b"".join(x.as_py() for x in answers.sort_by("bucket")["codes"]), np.uint8)
+
+
 def answered(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A block's answers from all buckets: ascending keys and their notes."""
     if not table.num_rows:

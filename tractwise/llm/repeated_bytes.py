@@ -15,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from tractwise.llm import fingerprints
 from tractwise.llm.frames import without
-from tractwise.llm.recurrence import BLOCK, MESSAGE, answered, by_range, compare, counted, in_blocks, joined, member, messages, texts_of
+from tractwise.llm.recurrence import BLOCK, MESSAGE, answered, by_range, codes_of, compare, count_codes, counted, in_blocks, joined, member, messages, texts_of
 
 ADDED = ["n_bytes", "n_removed", "n_spans", "kept_bytes"]
 SEGMENT = 1 << 20
@@ -55,7 +56,7 @@ def ranks_at(data: np.ndarray, length: int) -> np.ndarray:
     while n < length and len(ranks):
         step = min(n, length - n)
         ranks, n = doubled(ranks, step) if len(ranks) > step else ranks[:0], n + step
-    return fingerprints.mixed(ranks)
+    return ranks
 
 
 def lowest(ranks: np.ndarray, width: int) -> np.ndarray:
@@ -89,22 +90,28 @@ def remove_repeated_bytes(
         keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *ranks]), return_counts=True)
         return messages(block, keys, counts, by_range(keys, buckets))
 
+    def in_play(texts: list[bytes], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and ranks of the strings whose lowest-ranked short one is ``known`` to occur again."""
+        places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for data, own, a in segments(texts, length) if len(known) else ():
+            half = ranks_at(data, short)
+            ranks = fingerprints.mixed(half)
+            chosen, which = np.unique(lowest(ranks, width)[own], return_inverse=True)
+            left = own[member(ranks[chosen], known)[0][which]]
+            if len(left):
+                places.append(left + a)
+                found.append(fingerprints.mixed(doubled(half, length - short)[left]))
+        return np.concatenate(places), np.concatenate(found)
+
     def first_ranks(group: tuple, table: pa.Table) -> pa.Table:
         found = []
         for data, own, _ in segments(texts_of(table, "__text"), length):
-            ranks = ranks_at(data, short)
+            ranks = fingerprints.mixed(ranks_at(data, short))
             found.append(ranks[np.unique(lowest(ranks, width)[own])])
         return ask(group[0].as_py(), found)
 
     def full_ranks(group: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        known, found = answered(answers)[0], []
-        for data, own, _ in segments(texts_of(table, "__text"), length):
-            ranks = ranks_at(data, short)
-            places, which = np.unique(lowest(ranks, width)[own], return_inverse=True)
-            left = own[member(ranks[places], known)[0][which]]
-            if len(left):
-                found.append(ranks_at(data, length)[left])
-        return ask(group[0].as_py(), found)
+        return ask(group[0].as_py(), [in_play(texts_of(table, "__text"), answered(answers)[0])[1]])
 
     columns = [c for c in docs.columns if c != "__text"]
     schema = StructType([docs.schema[c] for c in columns])
@@ -113,14 +120,15 @@ def remove_repeated_bytes(
     schema = schema.add("kept_bytes", BinaryType())
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        texts, known = texts_of(table, "__text"), answered(answers)[0]
+        texts, second = texts_of(table, "__text"), pc.is_valid(answers["codes"])
+        places, ranks = in_play(texts, answered(answers.filter(pc.invert(second)))[0])
+        often = codes_of(answers.filter(second))[np.unique(ranks, return_inverse=True)[1]]
+        repeated = places[often > 0]
         data, starts = joined(texts)
-        step = np.zeros(len(data) + 1, np.int32)
-        for part, own, a in segments(texts, length) if len(known) else ():
-            repeated = own[member(ranks_at(part, length)[own], known)[0]] + a
-            step[repeated] += 1
-            step[repeated + length] -= 1
-        gone = np.concatenate([[False], np.cumsum(step[:-1]) > 0])
+        step = np.zeros(len(data) + 1, np.int8)
+        step[repeated] += 1
+        step[repeated + length] -= 1
+        gone = np.concatenate([[False], np.cumsum(step[:-1], dtype=np.int32) > 0])
         removed = np.cumsum(gone)
         opened = np.cumsum(np.concatenate([[False], gone[1:] & ~gone[:-1]]))
         rows = {name: [] for name in ADDED}
@@ -135,4 +143,5 @@ def remove_repeated_bytes(
 
     short_answers = compare(blocked.groupBy(BLOCK).applyInArrow(first_ranks, MESSAGE), counted)
     left = blocked.groupBy(BLOCK).cogroup(short_answers.groupBy("block")).applyInArrow(full_ranks, MESSAGE)
-    return blocked.groupBy(BLOCK).cogroup(compare(left, counted).groupBy("block")).applyInArrow(cut, schema)
+    both = short_answers.unionByName(count_codes(left), allowMissingColumns=True)
+    return blocked.groupBy(BLOCK).cogroup(both.groupBy("block")).applyInArrow(cut, schema)
