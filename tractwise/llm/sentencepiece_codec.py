@@ -10,12 +10,13 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from tractwise.llm.frames import without
 from tractwise.llm.token_counts import by_size
@@ -25,6 +26,10 @@ MARK = "▁"
 #: Piece types of the format.
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
+#: Words whose ids a worker remembers, words encoded at a time, and characters of text cut into words together.
+WORDS = 500_000
+SLICE = 4096
+RUN = 1_000_000
 
 
 def fields(message: bytes) -> Iterator[tuple[int, object]]:
@@ -84,7 +89,23 @@ def read_model(data: bytes) -> dict:
     return {"pieces": pieces, "kind": kind, "unknown": unknown, **rules}
 
 
-class Codec:
+class Pieces:
+    """What each id of a model stands for; enough to turn ids into text."""
+
+    def __init__(self, path: str):
+        with open(os.path.expandvars(path), "rb") as f:
+            self.model = read_model(f.read())
+        self.prefix = self.model["dummy_prefix"]
+        self.bytes = [self._bytes(*p, self.model["unknown"]) for p in self.model["pieces"]]
+
+    @staticmethod
+    def _bytes(piece: str, _: float, kind: int, unknown: str) -> bytes:
+        if kind == BYTE:
+            return bytes([int(piece[3:5], 16)])
+        return {UNKNOWN: unknown.encode(), CONTROL: b""}.get(kind, piece.replace(MARK, " ").encode())
+
+
+class Codec(Pieces):
     """One SentencePiece model, rebuilt for the ``tokenizers`` library.
 
     ``verify`` holds every newly seen word against the ``sentencepiece`` library
@@ -94,10 +115,8 @@ class Codec:
     def __init__(self, path: str, verify: bool = True):
         from tokenizers import Tokenizer, models, normalizers
 
-        path = os.path.expandvars(path)
-        with open(path, "rb") as f:
-            model = read_model(f.read())
-        pieces = model["pieces"]
+        super().__init__(path)
+        model, pieces = self.model, self.model["pieces"]
         ids = {piece: i for i, (piece, _, _) in enumerate(pieces)}
         self.unknown = next(i for i, p in enumerate(pieces) if p[2] == UNKNOWN)
         has_bytes = any(p[2] == BYTE for p in pieces)
@@ -118,23 +137,14 @@ class Codec:
         if model["escape"]:
             steps.append(normalizers.Replace(" ", MARK))
         self.tokenizer.normalizer = normalizers.Sequence(steps)
-        self.prefix = model["dummy_prefix"]
-        self.bytes = [self._bytes(*p, model["unknown"]) for p in pieces]
-        self.is_byte = np.array([p[2] == BYTE for p in pieces])
         self.check = None
         if verify:
             import sentencepiece
 
-            self.check = sentencepiece.SentencePieceProcessor(model_file=path)
+            self.check = sentencepiece.SentencePieceProcessor(model_file=os.path.expandvars(path))
         # Where no piece joins a character to a marker behind it, words can be encoded apart.
         apart = not any(MARK in p.lstrip(MARK) for p, _, kind in pieces if kind in (NORMAL, USER))
-        self.words = WordCache(self.whole) if apart and self.prefix and model["escape"] and not steps[:-2] else None
-
-    @staticmethod
-    def _bytes(piece: str, _: float, kind: int, unknown: str) -> bytes:
-        if kind == BYTE:
-            return bytes([int(piece[3:5], 16)])
-        return {UNKNOWN: unknown.encode(), CONTROL: b""}.get(kind, piece.replace(MARK, " ").encode())
+        self.words = WordCache(self.packed, WORDS) if apart and self.prefix and model["escape"] and not steps[:-2] else None
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, encoded by the library on all threads it may use."""
@@ -145,24 +155,32 @@ class Codec:
                     raise ValueError(f"the rebuilt tokenizer differs from the model on {text[:80]!r}")
         return found
 
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """The same ids as bytes, which take a fraction of an array's memory. The library's
+        results are much larger than the ids, so few exist at a time."""
+        return [ids.tobytes() for a in range(0, len(texts), SLICE) for ids in self.whole(texts[a : a + SLICE])]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text, without begin and end tokens."""
+        """Ids of each text, without begin and end tokens.
+
+        Words between single spaces are encoded apart, once each. A text that holds the
+        white-space marker itself, or white space elsewhere, is encoded as a whole.
+        """
         if self.words is None:
             return self.whole(texts)
-        cut = [t.split(" ") if t else [] for t in texts]
-        plain = [all(words) for words in cut]
-        self.words.learn([words for words, ok in zip(cut, plain) if ok])
+        plain = [MARK not in t and "  " not in t and t[:1] != " " and t[-1:] != " " for t in texts]
+        cut = [t.split(" ") if t and ok else [] for t, ok in zip(texts, plain)]
+        self.words.learn(cut)
         rest = iter(self.whole([t for t, ok in zip(texts, plain) if not ok]))
-        none = np.zeros(0, np.int32)
         return [
-            (np.concatenate([*map(self.words.__getitem__, words)]) if words else none) if ok else next(rest)
-            for words, ok in zip(cut, plain)
+            np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) if ok else next(rest) for words, ok in zip(cut, plain)
         ]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids; bytes that are no valid UTF-8 become U+FFFD."""
-        text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text[:1] == " " else text
+
+@lru_cache(maxsize=1)
+def codec_for(model: str, verify: bool) -> Codec:
+    """The codec of this worker process; its known words serve one task after the other."""
+    return Codec(model, verify)
 
 
 def _spaces():
@@ -191,22 +209,32 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", column: str =
     rows are independent, so repeated rows and empty tables need no care.
     """
 
-    @pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(model, verify)
+    @arrow_udf("array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # The library's threads: as many as Spark gives this worker.
+        os.environ.setdefault("RAYON_NUM_THREADS", os.environ.get("OMP_NUM_THREADS", "1"))
+        codec = codec_for(model, verify)
         for batch in batches:
-            yield pd.Series([ids for run in by_size(batch.tolist()) for ids in codec.encode(run)], dtype=object)
+            parts, sizes = [np.zeros(0, np.int32)], [0]
+            for run in by_size((text.as_py() for text in batch), RUN):
+                ids = codec.encode(run)
+                sizes += map(len, ids)
+                parts.append(np.concatenate(ids))
+            yield pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.concatenate(parts))
 
     return without(docs, [column]).withColumn(column, encoded(F.coalesce(F.col(text), F.lit(""))))
 
 
 def decode_ids(docs: DataFrame, model: str, ids: str = "ids", column: str = "decoded") -> DataFrame:
-    """Add the text of every id array as ``column``; null ids give a null text."""
+    """Add the text of every id array as ``column``; null ids give a null text.
 
-    @pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(model, verify=False)
-        for batch in batches:
-            yield pd.Series([None if x is None else codec.decode(np.asarray(x)) for x in batch], dtype=object)
-
-    return without(docs, [column]).withColumn(column, decoded(F.col(ids)))
+    Native functions look the pieces up in one constant array. Bytes that are no valid
+    UTF-8 become U+FFFD. The model file is read where this is called.
+    """
+    pieces = Pieces(model)
+    known = F.split(F.lit(",".join(piece.hex() for piece in pieces.bytes)), ",")
+    data = F.unhex(F.array_join(F.transform(F.col(ids), lambda i: F.get(known, i)), ""))
+    text = F.make_valid_utf8(data.cast("string"))
+    if pieces.prefix:
+        text = F.regexp_replace(text, r"\A ", "")
+    return without(docs, [column]).withColumn(column, text)
