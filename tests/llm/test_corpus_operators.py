@@ -237,7 +237,7 @@ def test_vector_links_equal_all_pairs(spark):
     points[7] = points[3]
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
     odd = [(900, None), (901, [0.0] * 8), (902, [1.0] * 7 + [None]), (903, [float("nan")] * 8), (904, [1.0])]
-    found = {r.vec_id: r for r in link_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), per_cell=20, chunk=5, guests=30).collect()}
+    found = {r.vec_id: r for r in link_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), recall=1, per_cell=20, chunk=5, guests=30).collect()}
     units = points / np.linalg.norm(points, axis=1)[:, None]
     close = units @ units.T >= 0.95
     group = np.arange(400)
@@ -249,4 +249,8 @@ def test_vector_links_equal_all_pairs(spark):
     assert [found[i].n_links for i in range(400)] == (close.sum(1) - 1).tolist()
     assert [found[i].component_id for i in range(400)] == group.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
+    some = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), per_cell=20, chunk=5, guests=30).collect()
+    links = {r.vec_id: r.n_links for r in some}
+    assert all(n <= found[i].n_links for i, n in links.items()) and sum(links.values()) % 2 == 0
+    assert sum(links.values()) >= 0.9 * (close.sum() - 400)
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
