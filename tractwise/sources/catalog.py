@@ -122,7 +122,7 @@ def read_partitions(spark: SparkSession, namespace: str, table: str, column: str
         about = spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION ({q(column)} = {value})").collect()
         folder = next(r[1] for r in about if r[0] == "Location")
         files = spark.read.schema(T.StructType([f for f in now.schema if f.name != column])).parquet(folder)
-        constant = F.when(F.lit(True), F.lit(value).cast(now.schema[column].dataType))  # nullable, as in the table
+        constant = F.nullif(F.lit(value), F.lit(value + 1)).cast(now.schema[column].dataType)  # nullable, as in the table
         frames.append(files.withColumn(column, constant).select(*now.columns))
     return _union_all(frames) if frames else now
 
