@@ -7,7 +7,7 @@ import pytest
 
 from table_compare import canonical, duckdb_over
 from tractwise import jobs
-from tractwise.plans import checks, cleaning, households, marts, neighbourhoods, reliability, reports, staging
+from tractwise.plans import areas, checks, cleaning, hotspots, households, marts, neighbourhoods, reliability, reports, staging
 
 CASES = {
     "stg_income_brackets": (jobs.stg_income_brackets, staging.STG_INCOME_BRACKETS_DUCKDB),
@@ -18,6 +18,11 @@ CASES = {
     "clean_fact_build": (jobs.clean_fact_build, cleaning.CLEAN_FACT_DUCKDB),
     "neighbourhood_scores": (jobs.neighbourhood_scores, neighbourhoods.NEIGHBOURHOOD_SCORES_DUCKDB),
     "risk_reliability": (jobs.risk_reliability, reliability.RISK_RELIABILITY_DUCKDB),
+    "area_rollup": (jobs.area_rollup, areas.AREA_ROLLUP_DUCKDB),
+    "significant_changes": (jobs.significant_changes, areas.SIGNIFICANT_CHANGES_DUCKDB),
+    "score_validation": (jobs.score_validation, areas.SCORE_VALIDATION_DUCKDB),
+    "high_risk_clusters": (jobs.high_risk_clusters, hotspots.HIGH_RISK_CLUSTERS_DUCKDB),
+    "high_risk_drivers": (jobs.high_risk_drivers, hotspots.HIGH_RISK_DRIVERS_DUCKDB),
     "full_refresh_run": (jobs.full_refresh_run, marts.MART_NATIONAL_SUMMARY_DUCKDB),
     "replace_vintage": (jobs.replace_vintage, marts.MART_BLOCK_GROUP_FACT_DUCKDB),
     "export_fact": (jobs.export_fact, marts.MART_BLOCK_GROUP_FACT_DUCKDB),

@@ -13,8 +13,10 @@ import hashlib
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .plans import attribution, checks, cleaning, households, marts, modeling, neighbourhoods, reliability, reports, staging
+from .operators.relational import stack_vintages
+from .plans import areas, attribution, checks, cleaning, hotspots, households, marts, modeling, neighbourhoods, reliability, reports, staging
 from .plans.refresh import FACT_SOURCES, full_refresh, refresh_summary, replace_vintage as replace_one_vintage
 from .sources import (
     SourceTables,
@@ -31,7 +33,7 @@ from .sources import (
 )
 from .session import checkpoint
 from .sources.catalog import ensure_namespaces, namespace_location, table_exists
-from .spec import DEFAULT_SPEC, MARTS_DB, SOURCE_TABLES, STAGING_DB, SUBJECTS, TOP_BRACKET_INCOME, YEAR, YEARS, subject_table
+from .spec import DEFAULT_SPEC, KEY, MARTS_DB, OUT_KEY, SOURCE_TABLES, STAGING_DB, SUBJECTS, TOP_BRACKET_INCOME, YEAR, YEARS, subject_table
 
 SUBJECT_TABLES = tuple(subject_table(s, y) for s in SUBJECTS for y in YEARS)
 
@@ -236,6 +238,39 @@ def risk_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
     return reliability.risk_reliability(raw_tables(spark, source_dir))
 
 
+def _clean_fact(spark: SparkSession, source_dir: str, cells: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """The cleaned fact as a lazy plan, with further survey cells."""
+    return cleaning.clean_fact(cleaning.clean_views(raw_tables(spark, source_dir), FACT_SUBJECTS), cells)
+
+
+def area_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pooled rates and median income of tracts, counties, states and the nation."""
+    return areas.area_rollup(_clean_fact(spark, source_dir, areas.ROLLUP_CELLS))
+
+
+def significant_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per county, whether each rate changed between the years by more than its margin of error."""
+    return areas.significant_changes(_clean_fact(spark, source_dir, areas.CHANGE_CELLS))
+
+
+def score_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank correlation of the score with measured poverty, per state and for the nation."""
+    tables = cleaning.clean_views(raw_tables(spark, source_dir))
+    return areas.score_validation(cleaning.clean_fact(tables), spark.sql(staging.poverty_sql(tables)))
+
+
+def high_risk_clusters(spark: SparkSession, source_dir: str, link_km: float = 5.0) -> DataFrame:
+    """The connected areas that high-risk block groups form on the map, with their size."""
+    return hotspots.high_risk_clusters(_clean_fact(spark, source_dir), link_km)
+
+
+def high_risk_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Block groups that became or ceased to be high-risk, by the cause of the change."""
+    tables = cleaning.clean_views(raw_tables(spark, source_dir), FACT_SUBJECTS)
+    surveyed = stack_vintages({y: tables.read(subject_table("b19", y)).select(F.col(KEY).alias(OUT_KEY)) for y in YEARS})
+    return hotspots.high_risk_drivers(cleaning.clean_fact(tables), surveyed)
+
+
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot, check, stage and write both marts; the summary of the run."""
     return full_refresh(raw_tables(spark, source_dir), DEFAULT_SPEC)

@@ -10,7 +10,7 @@ the model's own statements run over them unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ..functions import q
 from ..sources import SourceTables, materialize_table
 from ..spec import COUNTY_TABLE, DEFAULT_SPEC, KEY, MARTS_DB, STAGING_DB, SUBJECTS, YEAR, CensusSpec, subject_table
-from .marts import MART_BLOCK_GROUP_FACT_DUCKDB, in_fact_order, scored_fact_sql, staging_queries
+from .marts import MART_BLOCK_GROUP_FACT_DUCKDB, in_fact_order, scored_fact_sql
+from .staging import health_geo_sql, income_brackets_sql, labor_housing_sql
 
 REPEATS_TABLE = "repeated_block_groups"
 UNRESOLVED_TABLE = "unresolved_source_rows"
@@ -103,26 +104,37 @@ def unresolved_rows(sources: SourceTables, table: str, repeats: DataFrame) -> Da
     return bad.drop("_key").withColumn("table_name", F.lit(table))
 
 
-def clean_tables(sources: SourceTables, subjects: Sequence[str] = SUBJECTS, spec: CensusSpec = DEFAULT_SPEC, namespace: str = STAGING_DB) -> CleanedTables:
-    """Find repeated keys, write the rows that can't be resolved to the quarantine
-    table, and return the cleaned tables."""
-    tables = [subject_table(s, y) for s in subjects for y in spec.years]
-    found = [repeated_keys(sources, t) for t in tables]
+def clean_views(sources: SourceTables, subjects: Sequence[str] = SUBJECTS, spec: CensusSpec = DEFAULT_SPEC, namespace: str = STAGING_DB) -> CleanedTables:
+    """Find the repeated keys of some subjects and return their cleaned tables."""
+    found = [repeated_keys(sources, subject_table(s, y)) for s in subjects for y in spec.years]
     repeats = found[0]
     for more in found[1:]:
         repeats = repeats.unionByName(more)
-    repeats = materialize_table(repeats, namespace, REPEATS_TABLE)
-    bad = [unresolved_rows(sources, t, repeats) for t in tables]
+    materialize_table(repeats, namespace, REPEATS_TABLE)
+    return CleanedTables(sources, q(f"{namespace}.{REPEATS_TABLE}"))
+
+
+def clean_tables(sources: SourceTables, subjects: Sequence[str] = SUBJECTS, spec: CensusSpec = DEFAULT_SPEC, namespace: str = STAGING_DB) -> CleanedTables:
+    """The cleaned tables, after writing the rows that can't be resolved to the
+    quarantine table."""
+    cleaned = clean_views(sources, subjects, spec, namespace)
+    repeats = sources.spark.table(cleaned.repeats)
+    bad = [unresolved_rows(sources, subject_table(s, y), repeats) for s in subjects for y in spec.years]
     merged = bad[0]
     for more in bad[1:]:
         merged = merged.unionByName(more, allowMissingColumns=True)
     materialize_table(merged, namespace, UNRESOLVED_TABLE, partition_by=["table_name"])
-    return CleanedTables(sources, q(f"{namespace}.{REPEATS_TABLE}"))
+    return cleaned
 
 
-def clean_fact(tables: CleanedTables, spec: CensusSpec = DEFAULT_SPEC) -> DataFrame:
-    """The fact over cleaned tables, with one row per block group and year."""
-    return tables.spark.sql(scored_fact_sql(staging_queries(tables, spec), spec))
+def clean_fact(tables: CleanedTables, cells: Mapping[str, Sequence[str]] | None = None, spec: CensusSpec = DEFAULT_SPEC) -> DataFrame:
+    """The fact over cleaned tables, with one row per block group and year. ``cells``
+    names survey cells per subject that each row also takes from its source rows."""
+    income, labor, housing, health = ({c: q(c) for c in (cells or {}).get(s, ())} for s in ("b19", "b23", "b25", "b27"))
+    relations = (
+        income_brackets_sql(tables, spec, income), labor_housing_sql(tables, spec, housing, labor), health_geo_sql(tables, spec, more=health)
+    )
+    return tables.spark.sql(scored_fact_sql(tuple(f"({r})" for r in relations), spec, (*labor, *housing), tuple(health), tuple(income)))
 
 
 def write_clean_fact(fact: DataFrame, namespace: str = MARTS_DB) -> DataFrame:

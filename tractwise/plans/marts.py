@@ -48,15 +48,17 @@ FACT_COLUMNS = (
 )
 
 
-def joined_sql(income: str, labor: str, health: str, more: Sequence[str] = (), more_health: Sequence[str] = ()) -> str:
+def joined_sql(
+    income: str, labor: str, health: str, more: Sequence[str] = (), more_health: Sequence[str] = (), more_income: Sequence[str] = ()
+) -> str:
     """The three-way join of the staging relations, before any filter; ``more``
     names further columns of the labor and housing relation, ``more_health`` of the
-    insurance relation."""
+    insurance relation, ``more_income`` of the income relation."""
     return f"""SELECT i.{q(OUT_KEY)}, i.{q(YEAR)}, h.state, h.county, h.latitude, h.longitude,
   i.median_hh_income, i.income_tier, i.hh_total, {", ".join("i." + c for c in BAND_COLUMNS)},
   l.labor_force, l.unemployed, l.unemployment_rate_pct,
   l.renter_hh_total, l.rent_burdened_30_plus, l.rent_severely_burdened, l.rent_burden_rate_pct,
-  h.uninsured_working_age, h.uninsured_rate_pct{"".join(f", l.{q(c)}" for c in more)}{"".join(f", h.{q(c)}" for c in more_health)}
+  h.uninsured_working_age, h.uninsured_rate_pct{"".join(f", l.{q(c)}" for c in more)}{"".join(f", h.{q(c)}" for c in more_health)}{"".join(f", i.{q(c)}" for c in more_income)}
 FROM {income} i
 JOIN {labor} l ON i.{q(OUT_KEY)} = l.{q(OUT_KEY)} AND i.{q(YEAR)} = l.{q(YEAR)}
 JOIN {health} h ON i.{q(OUT_KEY)} = h.{q(OUT_KEY)} AND i.{q(YEAR)} = h.{q(YEAR)}"""
@@ -77,14 +79,18 @@ def reliable_rows(spec: CensusSpec = DEFAULT_SPEC) -> str:
 
 
 def scored_fact_sql(
-    relations: tuple[str, str, str], spec: CensusSpec = DEFAULT_SPEC, more: Sequence[str] = (), more_health: Sequence[str] = ()
+    relations: tuple[str, str, str],
+    spec: CensusSpec = DEFAULT_SPEC,
+    more: Sequence[str] = (),
+    more_health: Sequence[str] = (),
+    more_income: Sequence[str] = (),
 ) -> str:
     """Filtered, scored and labelled rows of the join of three staging relations
     (view names or parenthesised queries), with any further columns of theirs."""
     score = composite_score(spec.score_terms)
-    joined = joined_sql(*relations, more, more_health)
+    joined = joined_sql(*relations, more, more_health, more_income)
     joined += f"\nWHERE {reliable_rows(spec)}"
-    base = ", ".join(q(c) for c in (*FACT_COLUMNS[:-2], *more, *more_health))
+    base = ", ".join(q(c) for c in (*FACT_COLUMNS[:-2], *more, *more_health, *more_income))
     return f"""SELECT {base},
   CAST(score AS DOUBLE) AS adversity_score,
   {risk_label('score', spec.risk_threshold)} AS risk_label

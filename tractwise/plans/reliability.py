@@ -28,15 +28,21 @@ def margin_of(cell: str) -> str:
     return f"{series}m{number}"
 
 
+def share_margin(part: str, whole: str, part_squares: str, whole_squares: str) -> str:
+    """The margin of ``100 * part / whole`` in percentage points, as SQL, from the summed
+    squares of the margins behind either; all four are exact whole numbers."""
+    own, shared = f"({part_squares}) * ({whole}) * ({whole})", f"({part}) * ({part}) * ({whole_squares})"
+    inner = f"CASE WHEN {own} >= {shared} THEN {own} - {shared} ELSE {own} + {shared} END"
+    return f"100 * sqrt(CAST({inner} AS DOUBLE)) / CAST(nullif(({whole}) * ({whole}), 0) AS DOUBLE)"
+
+
 def rate_margin(parts: Sequence[str], whole: str) -> str:
     """The margin of ``100 * sum(parts) / whole`` in percentage points, as SQL over one
     source row; null when the whole is 0 or any cell or margin is missing."""
     exact = lambda c: f"CAST({q(c)} AS DECIMAL(38,0))"
     n, d, m = " + ".join(map(exact, parts)), exact(whole), exact(margin_of(whole))
     variance = " + ".join(f"{exact(margin_of(c))} * {exact(margin_of(c))}" for c in parts)
-    own, shared = f"({variance}) * {d} * {d}", f"({n}) * ({n}) * {m} * {m}"
-    inner = f"CASE WHEN {own} >= {shared} THEN {own} - {shared} ELSE {own} + {shared} END"
-    return f"100 * sqrt(CAST({inner} AS DOUBLE)) / CAST(nullif({d} * {d}, 0) AS DOUBLE)"
+    return share_margin(n, d, variance, f"{m} * {m}")
 
 
 def risk_reliability(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) -> DataFrame:

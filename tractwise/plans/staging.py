@@ -41,21 +41,22 @@ LABOR_HOUSING_VIEW = "stg_labor_housing"
 HEALTH_GEO_VIEW = "stg_health_geo"
 
 
-def income_brackets_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC) -> str:
+def income_brackets_sql(sources: SourceTables, spec: CensusSpec = DEFAULT_SPEC, more: Mapping[str, str] | None = None) -> str:
     """Bands count a missing bracket as 0; a missing median takes the last tier;
-    block groups without households are dropped."""
+    block groups without households are dropped. ``more`` names further columns, as SQL
+    over the cells of the same row."""
     median, households = q(INCOME_CELLS["median_hh_income"]), q(INCOME_CELLS["hh_total"])
     bands = ",\n  ".join(f"{null_safe_sum(cells)} AS {q(name)}" for name, cells in spec.income_bands)
     select = (
         f"{q(KEY)} AS {q(OUT_KEY)}, {median} AS median_hh_income, {households} AS hh_total,\n  {bands},\n"
-        f"  {tier_label(median, spec.tier_cuts, spec.tier_labels)} AS income_tier"
+        f"  {tier_label(median, spec.tier_cuts, spec.tier_labels)} AS income_tier" + _more(more)
     )
     stacked = stack_vintages_sql(
         {y: (select, sources.relation(subject_table("b19", y)), f"{households} > 0") for y in spec.years}
     )
     band_cols = ", ".join(q(name) for name, _ in spec.income_bands)
     return (
-        f"SELECT {q(OUT_KEY)}, {q(YEAR)}, median_hh_income, hh_total, {band_cols}, income_tier\n"
+        f"SELECT {q(OUT_KEY)}, {q(YEAR)}, median_hh_income, hh_total, {band_cols}, income_tier{''.join(f', {q(c)}' for c in more or ())}\n"
         f"FROM (\n{stacked}\n)"
     )
 

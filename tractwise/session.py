@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,3 +29,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     so a lost executor recomputes from the saved files, not from the sources."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet in the shared checkpoint folder and read back.
+
+    Unlike a checkpoint, which passes on the size that was estimated for its plan, the
+    result has its real size. Loops of joins need that: estimates multiply in every turn.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/saved-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -85,6 +85,11 @@ BRACKET_INCOMES = (
     55000, 67500, 87500, 112500, 137500, 175000,
 )
 TOP_BRACKET_INCOME = 250000
+# The lowest income of each of the same sixteen brackets.
+BRACKET_FLOORS = (
+    0, 10000, 15000, 20000, 25000, 30000, 35000, 40000,
+    45000, 50000, 60000, 75000, 100000, 125000, 150000, 200000,
+)
 COUNTY_COLUMNS = ("STATE", "STATE_FIPS", "COUNTY_FIPS", "COUNTY")
 CENTROID_COLUMNS = ("LATITUDE", "LONGITUDE")
 
