@@ -254,3 +254,10 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(n <= found[i].n_links for i, n in links.items()) and sum(links.values()) % 2 == 0
     assert sum(links.values()) >= 0.9 * (close.sum() - 400)
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_versions_that_each_resemble_only_the_next_are_one_group(spark):
+    words = [f"w{i}" for i in range(2000)]
+    texts = [(i, " ".join(words[10 * i : 10 * i + 100])) for i in range(100)]  # made-up versions of one text, in order
+    found = near_duplicates(spark.createDataFrame([*texts, (500, "quite another text with words")], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: 0 for i in range(100)} | {500: 500}
