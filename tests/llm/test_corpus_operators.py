@@ -12,7 +12,8 @@ from tractwise.llm.ngram_join import near_duplicates
 from tractwise.llm.packing import difference, pack_documents
 from tractwise.llm.quality import clean_lines
 from tractwise.llm.repeated_bytes import remove_repeated_bytes
-from tractwise.llm.repeated_passages import remove_repeated_passages
+from tractwise.llm.recurrence import by_range, messages
+from tractwise.llm.repeated_passages import crowded_prefixes, remove_repeated_passages, suffixes
 from tractwise.llm.sentencepiece_codec import Codec, decode_ids, encode_texts
 from tractwise.llm.sharding import shuffle_into_shards
 from tractwise.llm.token_counts import TokenCounter, count_tokens
@@ -91,6 +92,33 @@ def test_passages_that_start_earlier_go(docs, texts, none):
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_passages_that_start_alike_are_split_by_longer_prefixes(spark):
+    # Made-up passages: all share four words, half of them ten.
+    rng = random.Random(3)
+    texts = []
+    for i in range(4000):
+        start = ["we", "use", "cookies", "to"] + ["improve", "your", "visit", "on", "this", "site"] * (i % 2)
+        texts.append(" ".join(start + [f"w{rng.randrange(900)}" for _ in range(20 - len(start))]))
+    docs = spark.createDataFrame([(t,) for t in texts], "__text string").repartition(4)
+    crowded = crowded_prefixes(docs, 20, groups=16)
+    assert 0 < len(crowded) < 2 * 16 * 5
+    data = [t.encode() for t in texts]
+    sizes = [np.bincount(by_range(suffixes(data, 20, c)[1], 16), minlength=16) for c in (crowded[:0], crowded)]
+    assert sizes[0].max() == 4000 and sizes[1].max() < 2 * 4000 / 16
+    again = suffixes([t.encode() for t in (texts[5] + " x", "y " + texts[5])], 20, crowded)
+    assert again[0][0] == again[0][3] and again[1][0] == again[1][3]
+
+
+def test_messages_grow_with_their_keys_not_with_the_buckets():
+    keys = np.sort(np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64) * np.uint64(2))
+    head = np.arange(0, 6000, 3)
+    sizes = []
+    for buckets in (100, 5000):
+        table = messages(0, keys, np.arange(20_000) % 2000, by_range(keys, buckets), head)
+        sizes.append(sum(len(x.as_py()) for name in ("keys", "notes", "head") for x in table[name]))
+    assert sizes[1] <= 20 * len(keys) and sizes[1] < 1.2 * sizes[0]
+
+
 def test_byte_strings_that_occur_twice_go(docs, texts, none):
     data = {i: (t or "").encode() for i, t in texts.items()}
     often = collections.Counter(t[a : a + 100] for t in data.values() for a in range(len(t) - 99))

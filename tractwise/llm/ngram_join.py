@@ -19,7 +19,7 @@ from tractwise.llm import fingerprints
 from tractwise.llm.frames import release_shuffles
 from tractwise.llm.recurrence import BLOCK, MESSAGE, by_range, codes_of, count_codes, in_blocks, joined, messages, runs, texts_of
 from tractwise.operators.components import components
-from tractwise.session import checkpoint
+from tractwise.session import checkpoint, saved
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -75,7 +75,7 @@ def near_duplicates(
     same = ["n", "set_a", "set_b"]
     classes = sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("component"))
     leaders = sets.where("first < last").join(classes.withColumnRenamed("component", "doc_id"), [*same, "doc_id"], "left_semi")
-    linked = components(links(checkpoint(leaders), percent)).withColumnRenamed("component", "far")
+    linked = linked_components(checkpoint(leaders), percent).withColumnRenamed("component", "far")
     resolved = classes.join(linked, classes.component == linked.node, "left").select(*same, F.coalesce("far", "component").alias("component"))
     return sets.select("doc_id", *same).join(resolved, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
@@ -122,15 +122,15 @@ def described(docs: DataFrame, length: int, percent: int, block_bytes: int) -> D
     return checkpoint(blocked.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(describe, SETS))
 
 
-def links(leaders: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all documents which any chain of links connects."""
+def linked_components(leaders: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of all documents that have links."""
     prefix = F.posexplode(F.slice("grams", F.col("first") + 1, F.col("last") - F.col("first"))).alias("i", "gram")
     entries = leaders.select("doc_id", "n", "first", prefix).select("gram", "doc_id", "n", (F.col("first") + F.col("i")).alias("place"))
     pivots = entries.groupBy("gram").agg(F.min(F.struct("doc_id", "n", "place")).alias("p"), F.count("*").alias("members")).where("members > 1")
     with_pivot = entries.join(pivots.drop("members"), "gram")
     near = with_pivot.select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b"), *_sizes("p.n", "n", "p.place", "place"))
-    first = checkpoint(verified(_may_link(near.where("a <> b"), percent), leaders, percent))
-    found = components(first).withColumnRenamed("node", "doc_id")
+    found = saved(components(verified(_may_link(near.where("a <> b"), percent), leaders, percent)))
+    found = found.withColumnRenamed("node", "doc_id")
 
     # What is left: members of one gram in different components, seen from those outside the pivot's.
     placed = entries.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -140,7 +140,14 @@ def links(leaders: DataFrame, percent: int) -> DataFrame:
     minor = members.where("component <> main").toDF("gram", *[f"{c}_b" for c in members.columns[1:]])
     rest = members.join(minor, "gram").where("component <> component_b and (component = main or doc_id < doc_id_b)")
     rest = rest.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"), *_sizes("n", "n_b", "place", "place_b"))
-    return first.union(verified(_may_link(rest, percent), leaders, percent))
+
+    # Later links join whole components, so only those are put together.
+    late = saved(verified(_may_link(rest, percent), leaders, percent))
+    ends = late.select(F.col("a").alias("doc_id")).union(late.select("b")).distinct()
+    nodes = found.join(ends, "doc_id", "full").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
+    between = late.join(nodes.toDF("a", "left"), "a").join(nodes.toDF("b", "right"), "b").selectExpr("left a", "right b")
+    merged = components(between).toDF("component", "far")
+    return nodes.join(merged, "component", "left").select(F.col("doc_id").alias("node"), F.coalesce("far", "component").alias("component"))
 
 
 def _sizes(n: str, m: str, at: str, to: str) -> list:

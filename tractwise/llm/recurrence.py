@@ -46,7 +46,8 @@ def messages(block: int, keys: np.ndarray, notes: np.ndarray, bucket: np.ndarray
     """One row per bucket from ascending distinct ``keys``; a note (32 bits) goes with each.
 
     With a ``head`` of ascending integers, a note is a place in it and stands for
-    the integer there.
+    the integer there. Each row takes along only the part of the head that it uses, so
+    all rows together grow with the keys, however many buckets there are.
     """
     order = np.argsort(bucket, kind="stable")
     ends = np.flatnonzero(np.diff(bucket[order], append=-1)) + 1
@@ -56,8 +57,9 @@ def messages(block: int, keys: np.ndarray, notes: np.ndarray, bucket: np.ndarray
         rows["bucket"].append(int(bucket[part[0]]))
         rows["block"].append(block)
         rows["keys"].append(pack(keys[part]))
-        rows["notes"].append(planes(notes[part]))
-        rows["head"].append(b"" if head is None else pack(head.astype(np.int64)))
+        used, place = (notes[:0], notes[part]) if head is None else np.unique(notes[part], return_inverse=True)
+        rows["notes"].append(planes(place))
+        rows["head"].append(b"" if head is None else pack(head[used].astype(np.int64)))
     kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
     return pa.table([pa.array(rows[n], k) for n, k in zip(NAMES, kinds)], names=NAMES)
 
