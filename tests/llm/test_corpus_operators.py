@@ -76,7 +76,8 @@ def test_counts_and_verdict_of_line_cleaning(spark, docs, texts, none):
     assert kept[1].kept and kept[1].text == good and kept[2].kept and kept[2].text == good and not kept[3].kept
 
 
-def test_passages_that_start_earlier_go(docs, texts, none):
+def test_passages_that_start_earlier_go(docs, texts, none, monkeypatch):
+    monkeypatch.setattr("tractwise.llm.repeated_passages.SAMPLE", 1.0)
     seen, expected = set(), {}
     for i in sorted(texts):
         w = words(texts[i])
