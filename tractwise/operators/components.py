@@ -12,8 +12,8 @@ def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node reachable.
 
     Each turn, every place moves to the first of itself and its neighbours, and the links
-    shrink to those between different places. By turns, first means the smallest, which
-    puts a group around its smallest node together at once, or the first in an order
+    shrink to those between different places. At first that is the smallest, which puts
+    a group around its smallest node together at once; later it is the first in an order
     drawn anew by hash, which about halves a chain whatever the order of its nodes. So
     the turns grow with the logarithm of the nodes at most. Nothing is collected.
     """
@@ -21,7 +21,7 @@ def components(links: DataFrame) -> DataFrame:
     places = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     places, turn = saved(places.withColumn("component", F.col("node"))), 0
     while not links.isEmpty():
-        rank = lambda c: F.xxhash64(F.lit(turn), c) if turn % 2 else F.lit(0)
+        rank = lambda c: F.xxhash64(F.lit(turn), c) if turn else F.lit(0)
         drawn = lambda c: F.struct(rank(c).alias("rank"), F.col(c).alias("node"))
         both = links.union(links.select("b", "a"))
         moves = saved(both.groupBy("a").agg(F.min(F.least(drawn("a"), drawn("b")))["node"].alias("new")).withColumnRenamed("a", "old"))
