@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tractwise.llm import fingerprints
-from tractwise.llm.frames import without
+from tractwise.llm.frames import release_shuffles, without
 from tractwise.llm.recurrence import BLOCK, MESSAGE, answered, by_range, compare, in_blocks, joined, member, messages, runs, texts_of
 from tractwise.session import checkpoint
 
@@ -123,6 +123,7 @@ def remove_repeated_passages(
 
     sample = docs.select("__text").sample(SAMPLE, seed=5)
     crowded = crowded_prefixes(checkpoint(sample) if blocks > 1 else sample, length, blocks)
+    release_shuffles(docs.sparkSession)
 
     def grow(key_values: tuple, table: pa.Table) -> pa.Table:
         table = in_order(table, key)
