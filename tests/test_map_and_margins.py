@@ -3,6 +3,7 @@ rows made up for the tests."""
 
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from builders import health_row, income_row, labor_row, rent_row, write_sources
 from tractwise import jobs
 from tractwise.operators.neighbors import nearest_neighbours
-from tractwise.plans import modeling
+from tractwise.plans import cleaning, modeling
 from tractwise.plans.attribution import feature_attribution
 from tractwise.plans.neighbourhoods import neighbourhood_scores
 from tractwise.plans.reliability import margin_of, rate_margin
@@ -97,3 +98,22 @@ def test_attributions_equal_averages_over_coalitions(spark):
         own, other = ("first", "second") if r["feature"] == modeling.FEATURES[0] else ("second", "first")
         assert r["attribution"] == pytest.approx((v[own] - v["none"] + v["both"] - v[other]) / 2, abs=1e-9)
         assert (r["base_value"], r["prediction"]) == pytest.approx((v["none"], v["both"]), abs=1e-9)
+
+
+def test_repeated_keys_of_all_tables_are_spread_over_tasks(spark, scratch):
+    twice = lambda build, *cells: dict.fromkeys((2019, 2020), [build(f"{i:012d}", *cells) for i in range(300)] * 2)
+    tables = twice(income_row, 160, 40_000), twice(labor_row, 100, 50, 5), twice(rent_row, 80, 10, 10), twice(health_row, 300, 10, 20)
+    folder = write_sources(os.path.join(scratch, "many_repeats"), *tables)
+    # One table fits into a task, all of them don't.
+    settings = {f"spark.sql.adaptive.{k}": "16k" for k in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        cleaning.clean_views(jobs.raw_tables(spark, folder))
+        found = spark.table(f"staging.{cleaning.REPEATS_TABLE}")
+        places = [tuple(r) for r in found.select("table_name", F.input_file_name()).collect()]
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    assert Counter(table for table, _ in places) == {f"cbg_{s}_{y}": 300 for s in ("b19", "b23", "b25", "b27") for y in (2019, 2020)}
+    assert len({file for _, file in places}) > 1

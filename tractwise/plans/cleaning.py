@@ -81,18 +81,22 @@ def clean_counties_sql(sources: SourceTables) -> str:
   FROM {sources.relation(COUNTY_TABLE)} GROUP BY 1, 2)"""
 
 
-def repeated_keys(sources: SourceTables, table: str) -> DataFrame:
+def repeated_keys(sources: SourceTables, tables: Sequence[str]) -> DataFrame:
     """The sound keys that a subject table lists more than once, and whether their rows differ.
 
-    Hashes skip nulls, so a row's fingerprint also covers which cells are null.
+    Hashes skip nulls, so a row's fingerprint also covers which cells are null. All tables
+    are grouped at once, by table and key: groups of each table by itself would meet in
+    the same few tasks when they are put together.
     """
-    cells = [F.col(q(c)) for c in sources.columns(table) if c != KEY]
-    rows = sources.read(table).select(
-        F.expr(repaired_key()).alias("block_group"), F.xxhash64(*cells, *[c.isNull() for c in cells]).alias("print"), F.expr(PLACE).alias("place")
-    )
-    keys = rows.where(sound_key("block_group")).groupBy("block_group")
+    stacked = None
+    for table in tables:
+        cells = [F.col(q(c)) for c in sources.columns(table) if c != KEY]
+        prints = F.xxhash64(*cells, *[c.isNull() for c in cells]).alias("print")
+        rows = sources.read(table).select(F.lit(table).alias("table_name"), F.expr(repaired_key()).alias("block_group"), prints, F.expr(PLACE).alias("place"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    keys = stacked.where(sound_key("block_group")).groupBy("table_name", "block_group")
     found = keys.agg(F.count("*").alias("n"), F.min("print").alias("low"), F.max("print").alias("high"), F.min("place").alias("place"))
-    return found.where("n > 1").select(F.lit(table).alias("table_name"), "block_group", (F.col("low") < F.col("high")).alias("conflicting"), "place")
+    return found.where("n > 1").select("table_name", "block_group", (F.col("low") < F.col("high")).alias("conflicting"), "place")
 
 
 def unresolved_rows(sources: SourceTables, table: str, repeats: DataFrame) -> DataFrame:
@@ -106,10 +110,7 @@ def unresolved_rows(sources: SourceTables, table: str, repeats: DataFrame) -> Da
 
 def clean_views(sources: SourceTables, subjects: Sequence[str] = SUBJECTS, spec: CensusSpec = DEFAULT_SPEC, namespace: str = STAGING_DB) -> CleanedTables:
     """Find the repeated keys of some subjects and return their cleaned tables."""
-    found = [repeated_keys(sources, subject_table(s, y)) for s in subjects for y in spec.years]
-    repeats = found[0]
-    for more in found[1:]:
-        repeats = repeats.unionByName(more)
+    repeats = repeated_keys(sources, [subject_table(s, y) for s in subjects for y in spec.years])
     materialize_table(repeats, namespace, REPEATS_TABLE)
     return CleanedTables(sources, q(f"{namespace}.{REPEATS_TABLE}"))
 
