@@ -233,3 +233,23 @@ def test_weighted_positions_are_cumulative_weights(spark):
         for _, _, w, start in items:
             assert start == total
             total += w
+
+
+def test_many_rows_are_condensed_to_a_bounded_number(spark, monkeypatch):
+    high = F.expr("rand(3) < 1 / (1 + exp(8 * (log_median_income - 10 - pct_under_25k)))").cast("int")
+    rows = spark.range(60_000).select("id", (9 + 3 * F.rand(1)).alias("log_median_income"), F.rand(2).alias("pct_under_25k"))
+    rows = rows.withColumn(modeling.LABEL, high).cache()
+    parts = rows.withColumns({modeling.WEIGHT: F.lit(1.0), "_part": (F.col("id") % modeling.CELL_PARTS).cast("int")})
+    few = modeling.condensed(parts, modeling.FEATURES, cuts=16)
+    assert few.count() <= 16 * 16 * 2 * modeling.CELL_PARTS
+    by_label = lambda df, n: {r[0]: r[1] for r in df.groupBy(modeling.LABEL).agg(n).collect()}
+    assert by_label(few, F.sum(modeling.WEIGHT)) == by_label(rows, F.count("*"))
+
+    fitted = []
+    condensed = modeling.condensed
+    monkeypatch.setattr(modeling, "condensed", lambda *a: fitted.append(1) or condensed(*a))
+    whole = modeling.roc_auc(modeling.predict(modeling.fit_forest(rows, trees=5), rows))
+    assert not fitted
+    monkeypatch.setattr(modeling, "FOREST_ROWS", 50_000)
+    assert modeling.roc_auc(modeling.predict(modeling.fit_forest(rows, trees=5), rows)) == pytest.approx(whole, abs=0.01)
+    assert fitted
