@@ -121,7 +121,7 @@ def pack_documents(
         stream = stream_for(tokenizer, end_id)
         for batch in batches:
             at = 0
-            for run in by_size([t or "" for t in batch.column(1).to_pylist()]):
+            for run in by_size(t.as_py() or "" for t in batch.column(1)):
                 rows, starts, sizes, sums, totals, ids = [], [], [], [], [], []
                 for i, data in enumerate(stream.encode(run), at):
                     view, n = memoryview(data), len(data) // 4

@@ -10,7 +10,7 @@ widened, at last to the whole left chunk.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -112,7 +112,7 @@ class TokenCounter:
         return out
 
 
-def by_size(texts: list[str], limit: int = GROUP) -> Iterator[list[str]]:
+def by_size(texts: Iterable[str], limit: int = GROUP) -> Iterator[list[str]]:
     """Runs of texts with about ``limit`` characters each."""
     run, size = [], 0
     for text in texts:
