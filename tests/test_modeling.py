@@ -253,3 +253,18 @@ def test_many_rows_are_condensed_to_a_bounded_number(spark, monkeypatch):
     monkeypatch.setattr(modeling, "FOREST_ROWS", 50_000)
     assert modeling.roc_auc(modeling.predict(modeling.fit_forest(rows, trees=5), rows)) == pytest.approx(whole, abs=0.01)
     assert fitted
+
+
+def test_auc_scores_every_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def probability(i):
+        scored.add(1)
+        return None if i == 8 else [0.1, 0.4, 0.4, 0.8][i % 4]
+
+    score = F.udf(probability, "double")
+    rows = spark.range(9).select(F.col("id").isin(2, 3, 5, 8).cast("int").alias("label"), score("id").alias("probability_high"))
+    # Of 15 pairs of a high and a low row, 8 are in order and 5 tie.
+    assert modeling.roc_auc(rows) == pytest.approx(10.5 / 15)
+    assert scored.value == 9
+    assert modeling.roc_auc(rows.where("label = 1")) is None
