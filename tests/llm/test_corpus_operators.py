@@ -19,6 +19,7 @@ from tractwise.llm.sharding import shuffle_into_shards
 from tractwise.llm.token_counts import TokenCounter, count_tokens
 from tractwise.llm.toxicity import fit, labelled_sample, score_toxicity, segments
 from tractwise.llm.vector_links import in_parts, link_vectors
+from tractwise.llm.word_cache import WordCache
 
 SCHEMA = "doc_id long, text string, n_words string, shard string, score string, __block int"
 
@@ -290,3 +291,11 @@ def test_versions_that_each_resemble_only_the_next_are_one_group(spark):
     texts = [(i, " ".join(words[10 * i : 10 * i + 100])) for i in range(100)]  # made-up versions of one text, in order
     found = near_duplicates(spark.createDataFrame([*texts, (500, "quite another text with words")], "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: 0 for i in range(100)} | {500: 500}
+
+
+def test_many_new_words_are_encoded_in_slices():
+    asked = []
+    words = WordCache(lambda part: asked.append(len(part)) or [w.upper() for w in part])
+    words.learn([[f"w{i}" for i in range(12_000)], ["w1", "x"]])
+    assert len(words) == 12_001 and words["w11999"] == "W11999" and words["x"] == "X"
+    assert sum(asked) == 12_001 and max(asked) <= 5_000

@@ -10,6 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 
+#: Words that are encoded at a time.
+SLICE = 5_000
+
+
 class WordCache(dict):
     """word -> what ``encode(list of words)`` returns for it; holds about ``limit`` words.
 
@@ -24,10 +28,12 @@ class WordCache(dict):
     def learn(self, texts: list[list[str]]) -> None:
         """Hold every word of these lists until the next call."""
         asked = set().union(*texts)
-        new = [w for w in asked if w not in self]
+        new = list(asked.difference(self))
         if len(self) + len(new) > self.limit:
             kept = {w: self[w] for w in asked if w in self}
             self.clear()
             self.update(kept)
-        if new:
-            self.update(zip(new, self.encode(new)))
+        # What a tokenizer returns for a word takes about a kilobyte until it is read.
+        for first in range(0, len(new), SLICE):
+            part = new[first : first + SLICE]
+            self.update(zip(part, self.encode(part)))
