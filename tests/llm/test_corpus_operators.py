@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -246,6 +247,11 @@ def test_label_sample_is_bounded_and_sound(spark, docs, none):
 def test_segments_are_the_best_ones():
     assert segments([0, 2, 9], [2.0, 2.0, 3.0], -1.0) == [(3.0, 0, 2), (3.0, 9, 9)]
     assert segments([], [], -1.0) == []
+    # A text full of stray words takes time in proportion to them, not to their square.
+    began = time.process_time()
+    places = list(range(0, 600_000, 20))
+    assert segments(places, [2.0] * 30_000, -1.0) == [(2.0, i, i) for i in places]
+    assert time.process_time() - began < 5
 
 
 def test_full_cells_are_dealt_out_in_bounded_parts(spark):
@@ -299,3 +305,17 @@ def test_many_new_words_are_encoded_in_slices():
     words.learn([[f"w{i}" for i in range(12_000)], ["w1", "x"]])
     assert len(words) == 12_001 and words["w11999"] == "W11999" and words["x"] == "X"
     assert sum(asked) == 12_001 and max(asked) <= 5_000
+
+
+def test_looking_up_a_text_does_not_walk_through_the_known_words():
+    class Counted(WordCache):
+        walks = 0
+
+        def __iter__(self):
+            self.walks += 1
+            return super().__iter__()
+
+    words = Counted(lambda part: [w.upper() for w in part])
+    for text in (["a", "b"], ["b", "c"], ["a"]):
+        words.learn([text])
+    assert words == {"a": "A", "b": "B", "c": "C"} and words.walks == 0

@@ -50,24 +50,27 @@ def segments(places: list[int], scores: list[float], other: float) -> list[tuple
 
     ``places`` and ``scores`` hold the positive words; each word between two of
     them costs ``other`` (negative). A segment is kept with the sum before and
-    behind it, and joins the nearest one on its left that it can improve.
+    behind it, and joins the nearest one on its left that it can improve. Each also
+    knows the nearest one on its left that starts lower, so that no search goes
+    through the same segments again.
     """
-    found: list[list[float]] = []  # sum before, sum behind, first, last
+    found: list[tuple[float, float, int, int, int]] = []  # sum before, sum behind, first, last, nearest lower one
     total, at = 0.0, 0
     for place, score in zip(places, scores):
         total += other * (place - at)
-        new = [total, total + score, place, place]
-        total, at = new[1], place + 1
+        before, first = total, place
+        total, at = total + score, place + 1
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][0] >= new[0]:
-                k -= 1
-            if k < 0 or found[k][1] >= new[1]:
-                found.append(new)
+            while k >= 0 and found[k][0] >= before:
+                k = found[k][4]
+            if k < 0 or found[k][1] >= total:
+                found.append((before, total, first, place, k))
                 break
-            new = [found[k][0], new[1], found[k][2], new[3]]
+            before, _, first, _, lower = found[k]
             del found[k:]
-    return [(b - a, int(first), int(last)) for a, b, first, last in found]
+            k = lower
+    return [(b - a, first, last) for a, b, first, last, _ in found]
 
 
 class Lexicon:

@@ -28,7 +28,7 @@ class WordCache(dict):
     def learn(self, texts: list[list[str]]) -> None:
         """Hold every word of these lists until the next call."""
         asked = set().union(*texts)
-        new = list(asked.difference(self))
+        new = [w for w in asked if w not in self]  # a set's difference() would walk through all known words
         if len(self) + len(new) > self.limit:
             kept = {w: self[w] for w in asked if w in self}
             self.clear()
