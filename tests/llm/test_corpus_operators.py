@@ -18,7 +18,7 @@ from tractwise.llm.repeated_passages import crowded_prefixes, remove_repeated_pa
 from tractwise.llm.sentencepiece_codec import Codec, decode_ids, encode_texts
 from tractwise.llm.sharding import shuffle_into_shards
 from tractwise.llm.token_counts import TokenCounter, count_tokens
-from tractwise.llm.toxicity import fit, labelled_sample, score_toxicity, segments
+from tractwise.llm.toxicity import KNOWN, Lexicon, fit, labelled_sample, score_toxicity, segments
 from tractwise.llm.vector_links import in_parts, link_vectors
 from tractwise.llm.word_cache import WordCache
 
@@ -319,3 +319,12 @@ def test_looking_up_a_text_does_not_walk_through_the_known_words():
     for text in (["a", "b"], ["b", "c"], ["a"]):
         words.learn([text])
     assert words == {"a": "A", "b": "B", "c": "C"} and words.walks == 0
+
+
+def test_a_lexicon_remembers_a_bounded_number_of_words():
+    lexicon = Lexicon({"badmarker": 3.0}, -1.0)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    for first in range(0, 250_000, 50_000):  # made-up words of letters, all different
+        lexicon.suspicious(" ".join(f"{i:06}" for i in range(first, first + 50_000)).translate(letters))
+    assert len(lexicon.known) <= KNOWN <= 200_000
+    assert lexicon.suspicious("a badmarker b") == ([1], [3.0], 3)

@@ -32,6 +32,8 @@ WORD = re.compile(r"[^\W\d_]+")
 NOTHING = -5.0
 #: Labelled documents that a lexicon is learned from.
 SAMPLE = 20_000
+#: Words whose scores a process remembers.
+KNOWN = 200_000
 #: Distinct words that a task counts before it hands them on.
 FLUSH = 200_000
 
@@ -78,7 +80,7 @@ class Lexicon:
 
     def __init__(self, scores: dict[str, float], other: float, middle: float = 0.0, scale: float = 1.0):
         self.scores, self.other, self.middle, self.scale = scores, other, middle, scale
-        self.known = WordCache(lambda words: [max((scores[t] for t in tokens_of(w) if t in scores), default=None) for w in words])
+        self.known = WordCache(lambda words: [max((scores[t] for t in tokens_of(w) if t in scores), default=None) for w in words], KNOWN)
 
     def __reduce__(self):
         return Lexicon, (self.scores, self.other, self.middle, self.scale)
