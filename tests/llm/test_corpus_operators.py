@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tractwise.llm.ngram_join import near_duplicates
-from tractwise.llm.packing import difference, pack_documents
+from tractwise.llm.packing import TokenStream, difference, pack_documents
 from tractwise.llm.quality import clean_lines
 from tractwise.llm.repeated_bytes import remove_repeated_bytes
 from tractwise.llm.recurrence import by_range, messages
@@ -328,3 +328,18 @@ def test_a_lexicon_remembers_a_bounded_number_of_words():
         lexicon.suspicious(" ".join(f"{i:06}" for i in range(first, first + 50_000)).translate(letters))
     assert len(lexicon.known) <= KNOWN <= 200_000
     assert lexicon.suspicious("a badmarker b") == ([1], [3.0], 3)
+
+
+def test_words_share_the_ids_of_their_pieces():
+    stream = TokenStream("$TOKENIZER_DIR/word_bpe_49k.json", 1)
+    # Made-up words, half of them with characters and special strings that need the whole tokenizer.
+    rng = random.Random(3)
+    parts = [*"abzABZ09'.,-_|<&$\u00e9\u00c9\u00df\u00ff\u00d7\u00f7\u00b5\u00aa\u00b2\u0130\u017f\u212a\u65e5\u0301\u00ad\u0153\u201c", "'s", "'LL", "<|endoftext|>"]
+    words = ["".join(rng.choices(parts if i % 2 else parts[:17], k=rng.randrange(1, 9))) for i in range(20_000)]
+    texts = [" ".join(words[i : i + 9]) for i in range(0, len(words), 9)]
+    assert stream.encode(texts) == [ids + stream.end for ids in stream.whole(texts)]
+    # Words that differ only in case and punctuation are encoded once.
+    asked, merged = [], stream.pieces.encode
+    stream.pieces.encode = lambda pieces: asked.extend(pieces) or merged(pieces)
+    stream.encode(["Qwertzuiop qwertzuiop, (QWERTZUIOP) qwertzuiop..."])
+    assert asked.count("qwertzuiop") == 1

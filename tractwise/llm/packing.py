@@ -10,7 +10,10 @@ If one is over capacity, the group gets one more window.
 from __future__ import annotations
 
 import heapq
+import itertools
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +28,23 @@ from tractwise.llm.word_cache import WordCache
 from tractwise.session import checkpoint
 
 
+#: Words, and pieces of words, that a process remembers.
+WORDS = 250_000
+#: The steps before the merges of tokenizers that ignore case and encode each run of letters,
+#: each digit and each run of other characters by itself.
+STEPS = (
+    [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+    [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+)
+#: The same pieces, and single spaces, in lower-cased words of ASCII characters and Latin-1 letters.
+PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]| |[^ 0-9a-zß-öø-ÿ]+")
+#: Stands for a space between the ids of two words; no id is as large.
+GAP = b"\xff" * 4
+
+
 class TokenStream:
     """Ids of texts as little-endian 32-bit bytes, by a ``tokenizers`` file."""
 
@@ -38,11 +58,38 @@ class TokenStream:
         self.end = np.array([end_id], "<u4").tobytes()
         # A tokenizer that drops white space encodes each word by itself.
         apart = self.whole(["a b\n c"])[0] == b"".join(self.whole(["a", "b", "c"]))
-        self.words = WordCache(self.whole) if apart else None
+        self.words = WordCache(self.whole, WORDS) if apart else None
+        settings, added = json.loads(self.tokenizer.to_str()), self.tokenizer.get_added_tokens_decoder().values()
+        steps = tuple((settings[k] or {}).get(v) for k, v in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")))
+        if apart and steps == STEPS and not any(t.normalized or re.search(r"\s", t.content) for t in added):
+            self.merges = Tokenizer(self.tokenizer.model)
+            self.merges.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+            self.pieces = WordCache(self.merged, WORDS)
+            self.plain = re.compile("".join(f"(?!.*{re.escape(t.content)})" for t in added) + "[ -~À-ÖØ-öø-ÿ]+")
+            self.words.encode = self.by_pieces
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def merged(self, pieces: list[str]) -> list[bytes]:
+        """The ids of single pieces, or the gap for a space."""
+        ids = [x.ids for x in self.merges.encode_batch_fast(pieces, add_special_tokens=False)]
+        data = np.array(list(itertools.chain.from_iterable(ids)), "<u4").tobytes()
+        ends = list(itertools.accumulate(4 * len(x) for x in ids))
+        return [data[a:b] if p != " " else GAP for p, a, b in zip(pieces, [0, *ends], ends)]
+
+    def by_pieces(self, words: list[str]) -> list[bytes]:
+        """The ids of words. Many words share their pieces, so few pieces are left to encode."""
+        text = " ".join(words)
+        if not self.plain.fullmatch(text):
+            plain = [w for w in words if self.plain.fullmatch(w)]
+            odd = [w for w in words if not self.plain.fullmatch(w)]
+            known = dict(zip(odd, self.whole(odd))) | (dict(zip(plain, self.by_pieces(plain))) if plain else {})
+            return [known[w] for w in words]
+        pieces = PIECE.findall(text.lower())
+        self.pieces.learn([pieces])
+        return b"".join(map(self.pieces.__getitem__, pieces)).split(GAP)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id."""
         if self.words is None:
